@@ -10,14 +10,19 @@ back, so the result is what a downstream reader would see.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.operators.filters import loaded_before
+from ordermart.operators.history import integrity_problems
+from ordermart.operators.joins import anti_join
 from ordermart.operators.maintenance import compact_table
-from ordermart.plans import quality, reports, staging
+from ordermart.plans import builds, incremental, quality, reports, snapshots, staging
 from ordermart.plans.model import OrderModel
 from ordermart.session import ensure_utc
 from ordermart.sources import schemas
-from ordermart.sources.readers import read_tables
+from ordermart.sources.readers import RawTables, read_tables
 from ordermart.sources.storage import new_run_dir
 from ordermart.sources.writers import (publish_view, read_table, write_partitioned,
                                        write_table)
@@ -278,3 +283,123 @@ def build_dq_future_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_dq_negative_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.negative_prices(_model(spark, tables_dir).staged_orders)
+
+
+# -------------------------------------------------------- incremental runs
+
+# Loads before this instant form the first run of the two-run scenarios.
+FIRST_RUN_CUTOFF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+# Daily replays of the histories cover these load days.
+REPLAY_FIRST_DAY = dt.date(2024, 7, 1)
+REPLAY_LAST_DAY = dt.date(2025, 7, 31)
+
+
+def _first_run(tables: RawTables) -> RawTables:
+    return RawTables(raw_orders=loaded_before(tables.raw_orders, FIRST_RUN_CUTOFF),
+                     raw_products=tables.raw_products, channels=tables.channels,
+                     countries=tables.countries)
+
+
+def build_staged_orders_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the first run's deliveries, then merge everything loaded after
+    the stored high-water mark; returns the stored lines."""
+    m = _model(spark, tables_dir)
+    location = new_run_dir(spark, "staged_orders")
+    first = OrderModel(_first_run(m.tables))
+    write_partitioned(first.staged_orders, location, ["order_date"])
+    incremental.merge_staged_orders(spark, location, m.tables.raw_orders)
+    return incremental.read_stored_lines(spark, location, schemas.STAGED_ORDER_COLUMNS)
+
+
+def _fact_after_two_runs(spark: SparkSession, tables_dir: str, use_mark: bool,
+                         margin_second: bool = False) -> DataFrame:
+    m = _model(spark, tables_dir)
+    location = new_run_dir(spark, "order_facts")
+    first = OrderModel(_first_run(m.tables))
+    write_partitioned(first.order_facts, location, ["order_date"])
+    full = OrderModel(m.tables, show_margin=margin_second).order_facts
+    incremental.merge_order_facts(spark, location, full, use_mark=use_mark)
+    columns = schemas.ORDER_FACT_COLUMNS + ([schemas.EFFECTIVE_MARGIN] if margin_second else [])
+    return incremental.read_stored_lines(spark, location, columns)
+
+
+def build_order_facts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact after a first run and a second run by the order-date high-water mark."""
+    return _fact_after_two_runs(spark, tables_dir, use_mark=True)
+
+
+def build_order_facts_corrections_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact after a first run and a second run merging every rebuilt line."""
+    return _fact_after_two_runs(spark, tables_dir, use_mark=False)
+
+
+def build_order_facts_schema_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact after a first run without and a second, marked run with the margin column."""
+    return _fact_after_two_runs(spark, tables_dir, use_mark=True, margin_second=True)
+
+
+def build_order_facts_incremental_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the full fact that the strict date mark left out of the
+    incremental fact, for backfilling."""
+    m = _model(spark, tables_dir)
+    merged = _fact_after_two_runs(spark, tables_dir, use_mark=True)
+    return anti_join(m.order_facts, merged, "order_line_key", "order_line_key")
+
+
+# ---------------------------------------------------------------- history
+
+def build_customer_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer history after a first run (deliveries before the cutoff) and a
+    second run over all deliveries."""
+    m = _model(spark, tables_dir)
+    location = new_run_dir(spark, "customer_tier_history")
+    incremental.customer_history_run(spark, location, _first_run(m.tables).raw_orders)
+    incremental.customer_history_run(spark, location, m.tables.raw_orders)
+    return read_table(spark, location).select(*snapshots.CUSTOMER_HISTORY_COLUMNS)
+
+
+def build_product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product history after a run at the cutoff and a run at the reporting date."""
+    m = _model(spark, tables_dir)
+    location = new_run_dir(spark, "product_price_history")
+    before = loaded_before(m.tables.raw_products, FIRST_RUN_CUTOFF)
+    incremental.product_history_run(spark, location, before, FIRST_RUN_CUTOFF)
+    incremental.product_history_run(spark, location, m.tables.raw_products, m.as_of)
+    return read_table(spark, location).select(*snapshots.PRODUCT_HISTORY_COLUMNS)
+
+
+def build_customer_tier_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    hist = snapshots.customer_tier_replay(m.tables.raw_orders, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
+    return _stored(spark, hist, "customer_tier_history")
+
+
+def build_product_price_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    hist = snapshots.product_price_replay(m.tables.raw_products, REPLAY_FIRST_DAY,
+                                          REPLAY_LAST_DAY)
+    return _stored(spark, hist, "product_price_history")
+
+
+def build_history_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys of the replayed histories with several open or overlapping versions."""
+    cust = build_customer_tier_history_replay(spark, tables_dir)
+    prod = build_product_price_history_replay(spark, tables_dir)
+    return integrity_problems(cust, "customer", "customer_id").unionByName(
+        integrity_problems(prod, "product", "product_id"))
+
+
+# ----------------------------------------------------------------- builds
+
+def build_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return builds.full_refresh_build(spark, m.tables, new_run_dir(spark, "warehouse"), m.as_of)
+
+
+def build_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A first build over the deliveries before the cutoff, then the scheduled
+    incremental build over all deliveries; returns the second build's counts."""
+    m = _model(spark, tables_dir)
+    warehouse = new_run_dir(spark, "warehouse")
+    builds.incremental_build(spark, _first_run(m.tables), warehouse, FIRST_RUN_CUTOFF)
+    return builds.incremental_build(spark, m.tables, warehouse, m.as_of)
