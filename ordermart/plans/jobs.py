@@ -403,3 +403,31 @@ def build_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = new_run_dir(spark, "warehouse")
     builds.incremental_build(spark, _first_run(m.tables), warehouse, FIRST_RUN_CUTOFF)
     return builds.incremental_build(spark, m.tables, warehouse, m.as_of)
+
+
+# -------------------------------------------------------------- streaming
+
+def build_streaming_staged_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the order deliveries into the staged table and return it."""
+    from ordermart.streaming.order_stream import staged_lines_merger, start_order_stream
+    _model(spark, tables_dir)
+    run = new_run_dir(spark, "streaming_staged_orders")
+    target = f"{run}/table"
+    query = start_order_stream(spark, f"{tables_dir.rstrip('/')}/raw_orders.parquet",
+                               f"{run}/checkpoint", staged_lines_merger(target))
+    query.awaitTermination()
+    return incremental.read_stored_lines(spark, target, schemas.STAGED_ORDER_COLUMNS)
+
+
+def build_streaming_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the order deliveries into the fact and return it."""
+    from ordermart.streaming.order_stream import fact_lines_merger, start_order_stream
+    m = _model(spark, tables_dir)
+    run = new_run_dir(spark, "streaming_order_facts")
+    target = f"{run}/table"
+    products = m.staged_products.checkpoint(eager=True)
+    query = start_order_stream(spark, f"{tables_dir.rstrip('/')}/raw_orders.parquet",
+                               f"{run}/checkpoint",
+                               fact_lines_merger(target, products, m.tables.channels))
+    query.awaitTermination()
+    return incremental.read_stored_lines(spark, target, schemas.ORDER_FACT_COLUMNS)
