@@ -14,7 +14,10 @@ from ordermart.operators.filters import filter_placed_orders
 from ordermart.operators.joins import join_channels, join_countries, join_products
 from ordermart.sources import schemas
 
-IS_SUCCESS = F.col("payment_status") == F.lit("success")
+def _is_success():
+    return F.col("payment_status") == F.lit("success")
+
+
 
 
 def enriched_orders(staged_lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -36,9 +39,9 @@ def customer_summary(enriched: DataFrame, as_of: dt.date | str) -> DataFrame:
     agg = enriched.groupBy("customer_id").agg(
         *[F.max(c).alias(c) for c in ("customer_name", "email", "phone", "customer_tier",
                                       "city", "country_code")],
-        F.count_distinct(F.when(IS_SUCCESS, F.col("order_id"))).alias("total_orders"),
-        P.sum_where(IS_SUCCESS, "gross_amount").alias("total_gross_revenue"),
-        P.money_sum_where(IS_SUCCESS, "net_amount").alias("total_net_revenue"),
+        F.count_distinct(F.when(_is_success(), F.col("order_id"))).alias("total_orders"),
+        P.sum_where(_is_success(), "gross_amount").alias("total_gross_revenue"),
+        P.money_sum_where(_is_success(), "net_amount").alias("total_net_revenue"),
         F.max("order_date").alias("last_order_date"),
     )
     return agg.select(

@@ -12,8 +12,14 @@ from ordermart.operators.joins import join_categories, join_inventory
 from ordermart.operators.ranking import (leader_per_group, most_frequent_per_group,
                                          rank_within_group)
 
-IS_SUCCESS = F.col("payment_status") == F.lit("success")
-IS_FAILED = F.col("payment_status") == F.lit("failed")
+def _is_success():
+    return F.col("payment_status") == F.lit("success")
+
+
+def _is_failed():
+    return F.col("payment_status") == F.lit("failed")
+
+
 MONTH_KEYS = ["order_year", "order_month"]
 DAY_CHANNEL = ["order_date", "channel"]
 
@@ -83,10 +89,10 @@ def daily_channel_metrics(fact: DataFrame) -> DataFrame:
     counts become plain counts and no row-multiplying expansion is needed.
     """
     per_order = fact.groupBy(*DAY_CHANNEL, "order_id").agg(
-        F.max(IS_SUCCESS).alias("__ok"),
-        F.max(IS_FAILED).alias("__failed"),
-        P.sum_where(IS_SUCCESS, "gross_amount").alias("__gross"),
-        F.sum(F.when(IS_SUCCESS, F.col("net_amount").cast(P.SUM_DECIMAL))
+        F.max(_is_success()).alias("__ok"),
+        F.max(_is_failed()).alias("__failed"),
+        P.sum_where(_is_success(), "gross_amount").alias("__gross"),
+        F.sum(F.when(_is_success(), F.col("net_amount").cast(P.SUM_DECIMAL))
               .otherwise(F.lit(0))).alias("__net"),
     )
     has_order = F.col("order_id").isNotNull()
@@ -128,8 +134,8 @@ def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
     metrics = fact.groupBy("product_id").agg(
         *[F.max(c).alias(c) for c in ("product_name", "category", "sub_category", "brand",
                                       "margin_pct", "is_low_stock")],
-        P.sum_where(IS_SUCCESS, "quantity").cast("bigint").alias("total_units_sold"),
-        P.money_sum_where(IS_SUCCESS, "net_amount").alias("total_net_revenue"),
+        P.sum_where(_is_success(), "quantity").cast("bigint").alias("total_units_sold"),
+        P.money_sum_where(_is_success(), "net_amount").alias("total_net_revenue"),
         F.avg("discount_pct").alias("avg_discount_pct"),
     )
     ranked = rank_within_group(metrics, ["category"], "total_net_revenue", "revenue_rank")
@@ -176,7 +182,7 @@ def approx_daily_channel_orders(fact: DataFrame) -> DataFrame:
     """Approximate distinct orders and successful orders per day and channel."""
     return fact.groupBy(*DAY_CHANNEL).agg(
         F.approx_count_distinct("order_id", APPROX_RSD).alias("approx_orders"),
-        F.approx_count_distinct(F.when(IS_SUCCESS, F.col("order_id")), APPROX_RSD)
+        F.approx_count_distinct(F.when(_is_success(), F.col("order_id")), APPROX_RSD)
         .alias("approx_successful_orders"))
 
 
