@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_test_events(df: DataFrame, flag: str = "payload.metadata.is_test_event") -> DataFrame:
+def drop_test_events(df: DataFrame, flag: str | Column = "payload.metadata.is_test_event") -> DataFrame:
     """Keep events whose test flag is present and not 'true' in any case.
 
     A missing flag drops the event; '1', 'yes' and '' do not count as test
     flags.  Applied after deduplication, so a newer test delivery hides an
     older real one.
     """
-    return df.where(F.lower(F.col(flag)) != F.lit("true"))
+    col = F.col(flag) if isinstance(flag, str) else flag
+    return df.where(F.lower(col) != F.lit("true"))
 
 
 def filter_lookback(df: DataFrame, days: int, as_of: dt.datetime | dt.date | str,

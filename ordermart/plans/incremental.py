@@ -44,9 +44,7 @@ def merge_staged_orders(spark: SparkSession, location: str, raw_orders: DataFram
         mark = high_water_mark(read_stored(spark, location), "_loaded_at")
     fresh = new_since(raw_orders, "_loaded_at", mark)
     latest = _materialise(spark, staging.latest_event_deliveries(fresh))
-    lines = staging.stage_order_lines(
-        staging.drop_test_events(staging.with_parsed_payload(
-            latest, "data", schemas.ORDER_PAYLOAD)), mask_pii)
+    lines = staging.stage_order_lines(staging.keep_real_events(latest), mask_pii)
     replace_key_groups(spark, location, lines, latest.select("event_id"), "event_id",
                        PARTITION, null_safe=True)
 

@@ -14,6 +14,7 @@ from ordermart.operators.filters import filter_placed_orders
 from ordermart.operators.joins import join_channels, join_countries, join_products
 from ordermart.sources import schemas
 
+
 def _is_success():
     return F.col("payment_status") == F.lit("success")
 

@@ -12,6 +12,7 @@ from ordermart.operators.joins import join_categories, join_inventory
 from ordermart.operators.ranking import (leader_per_group, most_frequent_per_group,
                                          rank_within_group)
 
+
 def _is_success():
     return F.col("payment_status") == F.lit("success")
 

@@ -39,19 +39,29 @@ def latest_event_deliveries(raw_orders: DataFrame) -> DataFrame:
     return latest_per_key(keyed, "event_id", DELIVERY_ORDER)
 
 
+def keep_real_events(latest: DataFrame, lookback_days: int | None = None,
+                     as_of: dt.datetime | dt.date | str | None = None) -> DataFrame:
+    """From latest deliveries (``event_id, _loaded_at, data``), keep real
+    events and add the parsed ``payload``.
+
+    The test flag is read from the text before the full parse, so the filter
+    never forces a second parse of the payload; a broken payload has no flag
+    and is dropped, as is an event without one.
+    """
+    kept = drop_test_events(latest, json_path("data", "$.metadata.is_test_event"))
+    if lookback_days is not None:
+        if as_of is None:
+            raise ValueError("lookback_days needs as_of")
+        kept = filter_lookback(kept, lookback_days, as_of)
+    return with_parsed_payload(kept, "data", schemas.ORDER_PAYLOAD)
+
+
 def kept_event_deliveries(raw_orders: DataFrame, lookback_days: int | None = None,
                           as_of: dt.datetime | dt.date | str | None = None) -> DataFrame:
     """Latest deliveries that survive the test filter, with the parsed
     ``payload`` column.  With ``lookback_days``, only events whose kept
     delivery was loaded at or after midnight that many days before ``as_of``."""
-    latest = with_parsed_payload(latest_event_deliveries(raw_orders), "data",
-                                 schemas.ORDER_PAYLOAD)
-    kept = drop_test_events(latest)
-    if lookback_days is not None:
-        if as_of is None:
-            raise ValueError("lookback_days needs as_of")
-        kept = filter_lookback(kept, lookback_days, as_of)
-    return kept
+    return keep_real_events(latest_event_deliveries(raw_orders), lookback_days, as_of)
 
 
 def latest_order_deliveries(raw_orders: DataFrame) -> DataFrame:

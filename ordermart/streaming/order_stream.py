@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermart.functions.payload import with_parsed_payload
-from ordermart.operators.filters import drop_test_events
 from ordermart.operators.incremental import replace_key_groups
 from ordermart.plans import marts, staging
 from ordermart.sources import schemas
@@ -36,8 +34,7 @@ def latest_deliveries_stream(raw_stream: DataFrame) -> DataFrame:
 
 
 def _lines_of(latest: DataFrame, mask_pii: bool) -> DataFrame:
-    kept = drop_test_events(with_parsed_payload(latest, "data", schemas.ORDER_PAYLOAD))
-    return staging.stage_order_lines(kept, mask_pii)
+    return staging.stage_order_lines(staging.keep_real_events(latest), mask_pii)
 
 
 def staged_lines_merger(target: str, mask_pii: bool = True) -> Callable[[DataFrame, int], None]:
