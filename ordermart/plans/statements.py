@@ -1,6 +1,7 @@
 """SQL statements (DuckDB dialect) that state what some jobs return, kept
 beside the jobs as an independent check of them.  Each statement reads the
-raw tables by name."""
+raw tables by name; statements over derived relations are wrapped with the
+statements of those relations."""
 
 from __future__ import annotations
 
@@ -8,13 +9,29 @@ import os
 
 _HERE = os.path.dirname(__file__)
 
-# Jobs with a statement, and the file holding it.
-STATEMENT_FILES = {
-    "staged_orders": "staged_orders.sql",
-    "staged_products": "staged_products.sql",
+# Each statement's file and the derived relations it reads, in build order.
+STATEMENTS = {
+    "staged_orders": ("staged_orders.sql", []),
+    "staged_products": ("staged_products.sql", []),
+    "order_facts": ("order_facts.sql", ["staged_orders", "staged_products"]),
+    "monthly_revenue": ("monthly_revenue.sql", ["staged_orders", "staged_products",
+                                                "order_facts"]),
 }
 
 
+def _text(name: str) -> str:
+    with open(os.path.join(_HERE, STATEMENTS[name][0])) as f:
+        return "\n".join(line for line in f.read().splitlines()
+                         if not line.lstrip().startswith("--"))
+
+
 def statement(name: str) -> str:
-    with open(os.path.join(_HERE, STATEMENT_FILES[name])) as f:
-        return f.read()
+    """The full statement of ``name``, over the raw tables only."""
+    deps = STATEMENTS[name][1]
+    if not deps:
+        return _text(name)
+    ctes = ",\n".join(f"{d} AS (\n{_text(d)}\n)" for d in deps)
+    body = _text(name).strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"

@@ -22,8 +22,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     because a machine-local folder is not visible to the other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if root and not jdir.isDefined():
+        # Set on the session only: register it for DataFrame.checkpoint too.
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if root:
         return root.rstrip("/")
