@@ -1,0 +1,6 @@
+-- Distinct successful orders per month and channel (DuckDB dialect).
+SELECT CAST(year(order_date) AS INTEGER) AS order_year,
+       CAST(month(order_date) AS INTEGER) AS order_month, channel,
+       count(DISTINCT order_id) AS orders
+FROM order_facts WHERE payment_status = 'success'
+GROUP BY ALL

@@ -1,0 +1,3 @@
+-- Pipe-joined row key of each staged line, NULLs skipped (DuckDB dialect).
+SELECT event_id, order_id, product_id, md5(concat_ws('|', order_id, product_id)) AS row_key
+FROM staged_orders

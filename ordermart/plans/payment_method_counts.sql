@@ -1,0 +1,3 @@
+-- Lines per day, channel and payment method (DuckDB dialect), over order_facts.
+SELECT order_date, channel, payment_method, count(*) AS line_count
+FROM order_facts GROUP BY order_date, channel, payment_method

@@ -10,12 +10,30 @@ import os
 _HERE = os.path.dirname(__file__)
 
 # Each statement's file and the derived relations it reads, in build order.
+STAGE = ["staged_orders", "staged_products"]
+FACT = STAGE + ["order_facts"]
+CUSTOMERS = STAGE + ["enriched_orders", "customer_summary"]
 STATEMENTS = {
     "staged_orders": ("staged_orders.sql", []),
     "staged_products": ("staged_products.sql", []),
-    "order_facts": ("order_facts.sql", ["staged_orders", "staged_products"]),
-    "monthly_revenue": ("monthly_revenue.sql", ["staged_orders", "staged_products",
-                                                "order_facts"]),
+    "latest_order_deliveries": ("latest_order_deliveries.sql", []),
+    "unparsable_order_deliveries": ("unparsable_order_deliveries.sql", []),
+    "product_record_fields": ("product_record_fields.sql", []),
+    "source_freshness": ("source_freshness.sql", []),
+    "order_row_keys": ("order_row_keys.sql", ["staged_orders"]),
+    "enriched_orders": ("enriched_orders.sql", STAGE),
+    "customer_summary": ("customer_summary.sql", STAGE + ["enriched_orders"]),
+    "customer_dimension": ("customer_dimension.sql", CUSTOMERS),
+    "order_facts": ("order_facts.sql", STAGE),
+    "monthly_revenue": ("monthly_revenue.sql", FACT),
+    "monthly_category_revenue": ("monthly_category_revenue.sql", FACT),
+    "monthly_channel_orders": ("monthly_channel_orders.sql", FACT),
+    "channel_performance": ("channel_performance.sql", FACT),
+    "channel_performance_first_method": ("channel_performance_first_method.sql", FACT),
+    "payment_method_counts": ("payment_method_counts.sql", FACT),
+    "product_performance": ("product_performance.sql", FACT),
+    "category_revenue_pivot": ("category_revenue_pivot.sql", STAGE),
+    "channel_revenue_pivot": ("channel_revenue_pivot.sql", ["staged_orders"]),
 }
 
 

@@ -25,17 +25,68 @@ def norm(v):
     return v
 
 
+class Approx:
+    """A float that equals another within a relative 1e-9 (absolute 1e-6)."""
+
+    def __init__(self, v: float):
+        self.v = v
+
+    def __eq__(self, other):
+        o = other.v if isinstance(other, Approx) else other
+        return isinstance(o, float) and math.isclose(self.v, o, rel_tol=1e-9, abs_tol=1e-6)
+
+    def __hash__(self):
+        return 0
+
+    def __repr__(self):
+        return f"~{self.v!r}"
+
+
 def rows(df_or_rows):
     data = df_or_rows.collect() if hasattr(df_or_rows, "collect") else df_or_rows
     return Counter(tuple(norm(v) for v in r) for r in data)
 
 
-def duckdb_rows(tables_dir: str, sql: str):
+def _loose(v):
+    if isinstance(v, (float, decimal.Decimal)) and not (isinstance(v, float) and math.isnan(v)):
+        return Approx(float(v))
+    return norm(v)
+
+
+def loose_rows(df_or_rows):
+    """Rows as a sorted list whose floats compare within a tolerance."""
+    data = df_or_rows.collect() if hasattr(df_or_rows, "collect") else df_or_rows
+    out = [tuple(_loose(v) for v in r) for r in data]
+    return sorted(out, key=lambda r: repr(tuple(round(x.v, 2) if isinstance(x, Approx) else x
+                                                for x in r)))
+
+
+def same_rows(a, b) -> bool:
+    """Multiset equality with float tolerance."""
+    la, lb = loose_rows(a), loose_rows(b)
+    if len(la) != len(lb):
+        return False
+    remaining = list(lb)
+    for r in la:
+        for i, s in enumerate(remaining):
+            if r == s:
+                del remaining[i]
+                break
+        else:
+            return False
+    return True
+
+
+def duckdb_result(tables_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
-    return rows(con.sql(sql).fetchall())
+    return con.sql(sql).fetchall()
+
+
+def duckdb_rows(tables_dir: str, sql: str):
+    return rows(duckdb_result(tables_dir, sql))
 
 
 def ts(text: str) -> dt.datetime:

@@ -1,12 +1,7 @@
-import os
-
-from helpers import (duckdb_rows, item, order_event, product_record, raw_orders_df,
+from helpers import (item, order_event, product_record, raw_orders_df,
                      raw_products_df, rows, ts)
 
 from ordermart.plans import staging
-from ordermart.plans.jobs import build_staged_orders, build_staged_products
-
-SQL_DIR = os.path.join(os.path.dirname(staging.__file__))
 
 
 def test_latest_delivery_wins_and_ties_go_to_greater_payload(spark):
@@ -84,16 +79,6 @@ def test_products_latest_record_and_cleaning(spark):
     assert forms["P1"].differs and forms["P2"].differs
 
 
-def test_staged_orders_match_independent_sql(spark, medium_tables):
-    sql = open(os.path.join(SQL_DIR, "staged_orders.sql")).read()
-    assert rows(build_staged_orders(spark, medium_tables)) == duckdb_rows(medium_tables, sql)
-
-
-def test_staged_products_match_independent_sql(spark, medium_tables):
-    sql = open(os.path.join(SQL_DIR, "staged_products.sql")).read()
-    assert rows(build_staged_products(spark, medium_tables)) == duckdb_rows(medium_tables, sql)
-
-
 def test_staged_orders_do_not_depend_on_input_partitioning(spark, small_tables):
     from ordermart.sources.readers import read_tables
     raw = read_tables(spark, small_tables).raw_orders
