@@ -3,14 +3,13 @@ per-customer pivots over staged lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import pricing as P
 from ordermart.operators.filters import filter_successful_payments
 from ordermart.operators.joins import join_categories, join_inventory
-from ordermart.operators.ranking import (leader_per_group, most_frequent_per_group,
-                                         rank_within_group)
+from ordermart.operators.ranking import rank_within_group
 
 
 def _is_success():
@@ -58,24 +57,53 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
     """Monthly KPIs over successful lines with the month's top category (by
     net revenue) and top channel (by distinct orders).
 
-    Leaders are picked per month before joining, so the join cannot fan out;
-    ties go to the smaller label, NULL last.  The NULL-date row has no leaders.
+    One pass: a grouping-sets aggregate yields, per month, the month row and
+    one row per category and per channel; a second aggregate per month reads
+    the KPIs from the month row and picks each leader with ``min`` over a
+    struct ordered greatest measure first (NULL last), then smallest label
+    (NULL last).  The fact is read once, no group is collected and the
+    NULL-date month gets no leaders.
     """
     lines = successful_lines_by_month(fact)
-    base = lines.groupBy(*MONTH_KEYS).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("gross_amount").alias("total_gross_revenue"),
-        P.money_sum("net_amount").alias("total_net_revenue"),
-        P.money_sum(F.col("gross_amount") - F.col("net_amount")).alias("total_discount_given"),
-        F.avg("discount_pct").alias("avg_discount_pct"),
+    dec = P.SUM_DECIMAL
+    sets = lines.groupingSets(
+        [MONTH_KEYS, [*MONTH_KEYS, "category"], [*MONTH_KEYS, "channel"]],
+        *MONTH_KEYS, "category", "channel",
+    ).agg(
+        F.grouping_id().alias("__gid"),
+        F.count_distinct("order_id").alias("__orders"),
+        F.sum("gross_amount").alias("__gross"),
+        F.sum(F.col("net_amount").cast(dec)).alias("__net"),
+        F.sum((F.col("gross_amount") - F.col("net_amount")).cast(dec)).alias("__discount"),
+        F.avg("discount_pct").alias("__avg_discount"),
+    )
+    # grouping_id bits: category 2, channel 1 (set when the column is rolled up).
+    month_row = F.col("__gid") == 3
+    category_row = F.col("__gid") == 1
+    channel_row = F.col("__gid") == 2
+
+    def on_month(col: str):
+        return F.max(F.when(month_row, F.col(col)))
+
+    top_category = F.min(F.when(category_row, F.struct(
+        F.col("__net").isNull(), -F.col("__net"), F.col("category").isNull(), F.col("category"))))
+    top_channel = F.min(F.when(channel_row, F.struct(
+        -F.col("__orders"), F.col("channel").isNull(), F.col("channel"))))
+    out = sets.groupBy(*MONTH_KEYS).agg(
+        on_month("__orders").alias("total_orders"),
+        on_month("__gross").alias("total_gross_revenue"),
+        on_month("__net").cast("double").alias("total_net_revenue"),
+        on_month("__discount").cast("double").alias("total_discount_given"),
+        on_month("__avg_discount").alias("avg_discount_pct"),
+        top_category.alias("__top_category"),
+        top_channel.alias("__top_channel"),
     )
-    top_cat = leader_per_group(monthly_category_revenue(fact), MONTH_KEYS, "category",
-                               "net_revenue", "top_category")
-    top_ch = leader_per_group(monthly_channel_orders(fact), MONTH_KEYS, "channel", "orders",
-                              "top_channel")
-    return (base.join(top_cat, MONTH_KEYS, "left").join(top_ch, MONTH_KEYS, "left")
-            .select(*MONTH_KEYS, "total_orders", "total_gross_revenue", "total_net_revenue",
-                    "total_discount_given", "avg_discount_pct", "top_category", "top_channel"))
+    dated = F.col("order_year").isNotNull()
+    return out.select(
+        *MONTH_KEYS, "total_orders", "total_gross_revenue", "total_net_revenue",
+        "total_discount_given", "avg_discount_pct",
+        F.when(dated, F.col("__top_category.category")).alias("top_category"),
+        F.when(dated, F.col("__top_channel.channel")).alias("top_channel"))
 
 
 def payment_method_counts(fact: DataFrame) -> DataFrame:
@@ -83,33 +111,8 @@ def payment_method_counts(fact: DataFrame) -> DataFrame:
     return fact.groupBy(*DAY_CHANNEL, "payment_method").agg(F.count(F.lit(1)).alias("line_count"))
 
 
-def daily_channel_metrics(fact: DataFrame) -> DataFrame:
-    """Order counts and successful revenue per day and channel.
-
-    Lines are first reduced to one row per order, so the three distinct
-    counts become plain counts and no row-multiplying expansion is needed.
-    """
-    per_order = fact.groupBy(*DAY_CHANNEL, "order_id").agg(
-        F.max(_is_success()).alias("__ok"),
-        F.max(_is_failed()).alias("__failed"),
-        P.sum_where(_is_success(), "gross_amount").alias("__gross"),
-        F.sum(F.when(_is_success(), F.col("net_amount").cast(P.SUM_DECIMAL))
-              .otherwise(F.lit(0))).alias("__net"),
-    )
-    has_order = F.col("order_id").isNotNull()
-    daily = per_order.groupBy(*DAY_CHANNEL).agg(
-        F.count("order_id").alias("total_orders"),
-        F.count_if(has_order & F.col("__ok")).alias("successful_orders"),
-        F.count_if(has_order & F.col("__failed")).alias("cancelled_orders"),
-        F.sum("__gross").alias("total_gross_revenue"),
-        F.sum("__net").cast("double").alias("total_net_revenue"),
-    )
-    return daily.select(
-        *DAY_CHANNEL, "total_orders", "successful_orders", "cancelled_orders",
-        P.safe_ratio("successful_orders", "total_orders", 100).alias("success_rate_pct"),
-        "total_gross_revenue", "total_net_revenue",
-        P.safe_ratio("total_net_revenue", "successful_orders").alias("avg_order_value"),
-    )
+CHANNEL_METRICS = ["total_orders", "successful_orders", "cancelled_orders",
+                   "total_gross_revenue", "__net"]
 
 
 def channel_performance(fact: DataFrame, ties: str = "all") -> DataFrame:
@@ -117,17 +120,64 @@ def channel_performance(fact: DataFrame, ties: str = "all") -> DataFrame:
     per channel.  ``cancelled_orders`` counts failed payments.
 
     With ``ties="all"`` every tied method gets its own row, repeating the
-    metrics; ``ties="first"`` keeps one row per day and channel.
+    metrics; ``ties="first"`` keeps one row per day and channel, the smallest
+    tied method with NULL last.
+
+    One pass over the fact: a grouping-sets aggregate reduces lines to one row
+    per order and one per payment method of each day and channel; a second
+    aggregate turns the order rows into one summary row (plain counts, no
+    distinct expansion) next to the method rows; a window over those few rows
+    per day and channel attaches the metrics to the leading method rows.
     """
-    daily = daily_channel_metrics(fact)
-    top = most_frequent_per_group(payment_method_counts(fact), DAY_CHANNEL, "payment_method",
-                                  "line_count", "most_used_payment_method", ties)
-    cond = (daily["order_date"].eqNullSafe(top["order_date"])
-            & daily["channel"].eqNullSafe(top["channel"]))
-    return daily.join(top, cond, "left").select(
-        daily["order_date"], daily["channel"], "total_orders", "successful_orders",
-        "cancelled_orders", "success_rate_pct", "total_gross_revenue", "total_net_revenue",
-        "avg_order_value", "most_used_payment_method")
+    if ties not in ("all", "first"):
+        raise ValueError(f"ties must be 'all' or 'first', not {ties!r}")
+    ok, failed = _is_success(), _is_failed()
+    sets = fact.groupingSets(
+        [[*DAY_CHANNEL, "order_id"], [*DAY_CHANNEL, "payment_method"]],
+        *DAY_CHANNEL, "order_id", "payment_method",
+    ).agg(
+        F.grouping_id().alias("__gid"),
+        F.max(ok).alias("__ok"),
+        F.max(failed).alias("__failed"),
+        P.sum_where(ok, "gross_amount").alias("__gross"),
+        F.sum(F.when(ok, F.col("net_amount").cast(P.SUM_DECIMAL)).otherwise(F.lit(0)))
+        .alias("__net"),
+        F.count(F.lit(1)).alias("__lines"),
+    )
+    # grouping_id bits: order_id 2, payment_method 1 (set when rolled up).
+    order_row = F.col("__gid") == 1
+    method_row = F.col("__gid") == 2
+    counted = order_row & F.col("order_id").isNotNull()
+    per_day = sets.groupBy(
+        *DAY_CHANNEL, method_row.alias("__is_method"),
+        F.when(method_row, F.col("payment_method")).alias("__method"),
+    ).agg(
+        F.count_if(counted).alias("total_orders"),
+        F.count_if(counted & F.col("__ok")).alias("successful_orders"),
+        F.count_if(counted & F.col("__failed")).alias("cancelled_orders"),
+        F.sum(F.when(order_row, F.col("__gross"))).alias("total_gross_revenue"),
+        F.sum(F.when(order_row, F.col("__net"))).alias("__net"),
+        F.max(F.when(method_row, F.col("__lines"))).alias("__lines"),
+    )
+    day = Window.partitionBy(*DAY_CHANNEL)
+    summary = ~F.col("__is_method")
+    filled = per_day.select(
+        *DAY_CHANNEL, "__is_method", "__method", "__lines",
+        *[F.max(F.when(summary, F.col(c))).over(day).alias(c) for c in CHANNEL_METRICS],
+        F.max("__lines").over(day).alias("__top"),
+    ).where(F.col("__is_method"))
+    if ties == "all":
+        leaders = filled.where(F.col("__lines") == F.col("__top"))
+    else:
+        order = day.orderBy(F.col("__lines").desc(), F.col("__method").asc_nulls_last())
+        leaders = filled.withColumn("__rn", F.row_number().over(order)).where(F.col("__rn") == 1)
+    net = F.col("__net").cast("double")
+    return leaders.select(
+        *DAY_CHANNEL, "total_orders", "successful_orders", "cancelled_orders",
+        P.safe_ratio("successful_orders", "total_orders", 100).alias("success_rate_pct"),
+        "total_gross_revenue", net.alias("total_net_revenue"),
+        P.safe_ratio(net, "successful_orders").alias("avg_order_value"),
+        F.col("__method").alias("most_used_payment_method"))
 
 
 def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
