@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ordermart.operators.history import append_versions
 from ordermart.operators.incremental import (high_water_mark, new_since, read_stored,
                                              replace_key_groups, table_exists)
 from ordermart.plans import snapshots, staging
@@ -92,3 +93,56 @@ def product_history_run(spark: SparkSession, location: str, raw_products: DataFr
         write_table(new, location)
     else:
         replace_table(spark, location, new)
+
+
+def _finished_chunks(spark: SparkSession, location: str) -> list[tuple[dt.date, str]]:
+    """Complete history folders ``through=<day>`` (their job committed)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(location)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("through="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append((dt.date.fromisoformat(name.removeprefix("through=")),
+                            st.getPath().toString()))
+    return sorted(out)
+
+
+def replay_history(spark: SparkSession, location: str, kind: str, raw: DataFrame,
+                   first_day: dt.date, last_day: dt.date, chunk_days: int = 31) -> DataFrame:
+    """Rebuild a history from the backlog as one snapshot run per day, stored
+    after every chunk of days and resumed after a stop.
+
+    ``kind`` is 'customer' (timestamp runs over order deliveries) or
+    'product' (change runs over catalogue deliveries).  Each chunk's versions
+    come from the exact per-day rule and are appended to the history of the
+    chunk before; the result is written to ``<location>/through=<last day>``.
+    A stopped replay restarts after the last folder whose write committed; a
+    half-written folder is simply written again.
+    """
+    key, columns = (("customer_id", snapshots.CUSTOMER_COLUMNS) if kind == "customer"
+                    else ("product_id", snapshots.PRODUCT_COLUMNS))
+    done = _finished_chunks(spark, location)
+    history, start = None, first_day
+    if done:
+        through, path = done[-1]
+        history, start = read_table(spark, path), through + dt.timedelta(days=1)
+    while start <= last_day:
+        end = min(start + dt.timedelta(days=chunk_days - 1), last_day)
+        first = history is None
+        if kind == "customer":
+            versions = snapshots.customer_versions(raw, start, end, fold_before=first)
+        else:
+            versions = snapshots.product_versions(raw, start, end, fold_before=first,
+                                                  history=history)
+        new = versions if first else append_versions(history, versions, key, columns)
+        out = f"{location}/through={end.isoformat()}"
+        write_table(new, out)
+        history, start = read_table(spark, out), end + dt.timedelta(days=1)
+    if history is None:
+        raise ValueError("nothing to replay: first_day is after last_day")
+    return history.select(key, *columns, "scd_id", "updated_at", "valid_from", "valid_to")

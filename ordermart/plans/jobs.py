@@ -33,6 +33,17 @@ def _model(spark: SparkSession, tables_dir: str, **kw) -> OrderModel:
     return OrderModel(read_tables(spark, tables_dir), **kw)
 
 
+def _staged_once(spark: SparkSession, tables_dir: str, **kw) -> OrderModel:
+    """A model whose staged lines and products are computed once and
+    checkpointed to the shared folder, for jobs that read them many times."""
+    from ordermart.sources.storage import checkpoint_root
+    m = _model(spark, tables_dir, **kw)
+    checkpoint_root(spark)
+    m.staged_orders = m.staged_orders.checkpoint(eager=True)
+    m.staged_products = m.staged_products.checkpoint(eager=True)
+    return m
+
+
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a replaced table and return it read back."""
     location = new_run_dir(spark, name)
@@ -148,12 +159,6 @@ def build_compact_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ------------------------------------------------------------------ reports
 
-def _stored_fact(spark: SparkSession, model: OrderModel) -> DataFrame:
-    """The fact written once, so that several reports read it instead of
-    recomputing staging for each."""
-    return store_fact(spark, model.order_facts, compact=False)[1]
-
-
 def build_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _model(spark, tables_dir)
     return _stored(spark, m.monthly_revenue(), "monthly_revenue")
@@ -205,8 +210,8 @@ def build_approx_daily_channel_orders(spark: SparkSession, tables_dir: str) -> D
 
 def build_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total successful net revenue of each report, compared with the fact."""
-    m = _model(spark, tables_dir)
-    fact = _stored_fact(spark, m)
+    m = _staged_once(spark, tables_dir)
+    fact = m.order_facts.checkpoint(eager=True)
     return reports.revenue_reconciliation(
         fact, m.monthly_revenue(fact), m.channel_performance("first", fact),
         m.product_performance(fact), m.customer_dimension)
@@ -215,7 +220,8 @@ def build_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
 # ------------------------------------------------------------------ quality
 
 def build_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
+    """Every quality rule over the staged and mart tables, stored."""
+    m = _staged_once(spark, tables_dir)
     return _stored(spark, m.quality_report(), "quality_report")
 
 
@@ -368,17 +374,26 @@ def build_product_price_history(spark: SparkSession, tables_dir: str) -> DataFra
     return read_table(spark, location).select(*snapshots.PRODUCT_HISTORY_COLUMNS)
 
 
+# Days per stored step of a history replay.
+REPLAY_CHUNK_DAYS = 92
+
+
 def build_customer_tier_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer history rebuilt from the backlog as one timestamp run per load
+    day, stored after every chunk of days."""
     m = _model(spark, tables_dir)
-    hist = snapshots.customer_tier_replay(m.tables.raw_orders, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
-    return _stored(spark, hist, "customer_tier_history")
+    return incremental.replay_history(
+        spark, new_run_dir(spark, "customer_tier_history"), "customer", m.tables.raw_orders,
+        REPLAY_FIRST_DAY, REPLAY_LAST_DAY, REPLAY_CHUNK_DAYS)
 
 
 def build_product_price_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product history rebuilt from the backlog as one change run per day,
+    stored after every chunk of days."""
     m = _model(spark, tables_dir)
-    hist = snapshots.product_price_replay(m.tables.raw_products, REPLAY_FIRST_DAY,
-                                          REPLAY_LAST_DAY)
-    return _stored(spark, hist, "product_price_history")
+    return incremental.replay_history(
+        spark, new_run_dir(spark, "product_price_history"), "product", m.tables.raw_products,
+        REPLAY_FIRST_DAY, REPLAY_LAST_DAY, REPLAY_CHUNK_DAYS)
 
 
 def build_history_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:

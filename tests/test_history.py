@@ -70,3 +70,22 @@ def test_integrity_check_finds_planted_problems(spark):
     got = sorted((r.key, r.problem, r.violations) for r in integrity_problems(bad, "h", "k")
                  .collect())
     assert got == [("K1", "open", 2), ("K1", "overlap", 1), ("K2", "overlap", 1)]
+
+
+def test_chunked_replay_resumes_and_equals_one_pass(spark, small_tables, scratch_dir):
+    import os
+
+    from ordermart.plans import incremental
+    from ordermart.sources.readers import read_tables
+    tables = read_tables(spark, small_tables)
+    first, last = dt.date(2024, 7, 1), dt.date(2025, 7, 31)
+    for kind, raw, one_pass in (
+            ("customer", tables.raw_orders, snapshots.customer_tier_replay),
+            ("product", tables.raw_products, snapshots.product_price_replay)):
+        loc = os.path.join(scratch_dir, kind)
+        # A replay stopped after the first chunks, then resumed to the end.
+        incremental.replay_history(spark, loc, kind, raw, first, dt.date(2024, 10, 31), 40)
+        got = incremental.replay_history(spark, loc, kind, raw, first, last, 40)
+        want = one_pass(raw, first, last)
+        assert rows(got) == rows(want.select(*got.columns))
+        assert integrity_problems(got, kind, got.columns[0]).count() == 0
