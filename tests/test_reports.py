@@ -102,3 +102,28 @@ def test_quality_report_has_every_rule(spark, small_tables):
     out = jobs.build_quality_report(spark, small_tables).collect()
     assert len(out) == 20
     assert all(r.status == ("pass" if r.failures == 0 else "fail") for r in out)
+
+
+def test_distributed_rank_equals_window_rank_on_a_dominant_group(spark):
+    from pyspark.sql import Window
+
+    from ordermart.operators.ranking import rank_within_group
+    # One group holds most rows; values repeat so ties cross range boundaries.
+    data = [("big", float(i % 37)) for i in range(400)] + [("small", 1.0), ("small", None),
+                                                          (None, 3.0), (None, 3.0)]
+    df = spark.createDataFrame(data, "g string, v double")
+    got = rank_within_group(df, ["g"], "v", "r", partitions=6)
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    want = df.withColumn("r", F.rank().over(w))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()),
+                                                                  key=repr)
+
+
+def test_generic_leader_operators(spark):
+    from ordermart.operators.ranking import leader_per_group, most_frequent_per_group
+    df = spark.createDataFrame([("m", "a", 5), ("m", "b", 5), ("m", None, 9), ("n", "c", None)],
+                               "k string, label string, v long")
+    assert {r.k: r.top for r in leader_per_group(df, ["k"], "label", "v", "top").collect()} == \
+        {"m": None, "n": "c"}
+    ties = most_frequent_per_group(df.where("label is not null"), ["k"], "label", "v", "top")
+    assert sorted((r.k, r.top) for r in ties.collect() if r.k == "m") == [("m", "a"), ("m", "b")]
