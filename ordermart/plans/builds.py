@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ordermart.operators.incremental import read_stored
-from ordermart.plans import incremental, quality, snapshots
+from ordermart.plans import incremental, quality
 from ordermart.plans.model import OrderModel
 from ordermart.sources import schemas
 from ordermart.sources.readers import RawTables
@@ -62,6 +62,18 @@ def _build_reports(spark: SparkSession, model: OrderModel, warehouse: str,
         counts[name] = _count(spark, loc)
 
 
+def _snapshots(spark: SparkSession, tables: RawTables, warehouse: str, as_of: dt.datetime,
+               counts: dict[str, int]) -> None:
+    """Run both snapshots against the stored histories (a first run when
+    there is none yet)."""
+    cust_loc = f"{warehouse}/customer_tier_history"
+    incremental.customer_history_run(spark, cust_loc, tables.raw_orders)
+    counts["customer_tier_history"] = incremental.read_history(spark, cust_loc).count()
+    prod_loc = f"{warehouse}/product_price_history"
+    incremental.product_history_run(spark, prod_loc, tables.raw_products, as_of)
+    counts["product_price_history"] = incremental.read_history(spark, prod_loc).count()
+
+
 def full_refresh_build(spark: SparkSession, tables: RawTables, warehouse: str,
                        as_of: dt.datetime, mask_pii: bool = True) -> DataFrame:
     """Rebuild every table from scratch, take first snapshots and run the
@@ -87,12 +99,7 @@ def full_refresh_build(spark: SparkSession, tables: RawTables, warehouse: str,
 
     _build_reports(spark, model, warehouse, counts)
 
-    cust_loc = f"{warehouse}/customer_tier_history"
-    write_table(snapshots.customer_tier_run(None, tables.raw_orders), cust_loc)
-    counts["customer_tier_history"] = _count(spark, cust_loc)
-    prod_loc = f"{warehouse}/product_price_history"
-    write_table(snapshots.product_price_run(None, tables.raw_products, as_of), prod_loc)
-    counts["product_price_history"] = _count(spark, prod_loc)
+    _snapshots(spark, tables, warehouse, as_of, counts)
     return _result(spark, counts)
 
 
@@ -120,12 +127,7 @@ def incremental_build(spark: SparkSession, tables: RawTables, warehouse: str,
 
     _build_reports(spark, model, warehouse, counts)
 
-    cust_loc = f"{warehouse}/customer_tier_history"
-    incremental.customer_history_run(spark, cust_loc, tables.raw_orders)
-    counts["customer_tier_history"] = _count(spark, cust_loc)
-    prod_loc = f"{warehouse}/product_price_history"
-    incremental.product_history_run(spark, prod_loc, tables.raw_products, as_of)
-    counts["product_price_history"] = _count(spark, prod_loc)
+    _snapshots(spark, tables, warehouse, as_of, counts)
     return _result(spark, counts)
 
 

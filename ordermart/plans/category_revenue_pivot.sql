@@ -1,10 +1,10 @@
 -- Net revenue per customer in the three main categories over staged lines
 -- of catalogue products (DuckDB dialect).
 SELECT o.customer_id,
-       sum(CASE WHEN p.category = 'Electronics' THEN o.net_amount ELSE 0 END)
+       CAST(sum(CASE WHEN p.category = 'Electronics' THEN CAST(o.net_amount AS DECIMAL(28, 6)) ELSE 0 END) AS DOUBLE)
            AS electronics_revenue,
-       sum(CASE WHEN p.category = 'Apparel' THEN o.net_amount ELSE 0 END) AS apparel_revenue,
-       sum(CASE WHEN p.category = 'Home Goods' THEN o.net_amount ELSE 0 END)
+       CAST(sum(CASE WHEN p.category = 'Apparel' THEN CAST(o.net_amount AS DECIMAL(28, 6)) ELSE 0 END) AS DOUBLE) AS apparel_revenue,
+       CAST(sum(CASE WHEN p.category = 'Home Goods' THEN CAST(o.net_amount AS DECIMAL(28, 6)) ELSE 0 END) AS DOUBLE)
            AS home_goods_revenue
 FROM staged_orders o JOIN staged_products p ON o.product_id = p.product_id
 GROUP BY o.customer_id

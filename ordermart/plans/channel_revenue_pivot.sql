@@ -1,6 +1,6 @@
 -- Net revenue per customer in the three digital channels (DuckDB dialect).
 SELECT customer_id,
-       sum(CASE WHEN channel = 'mobile_app' THEN net_amount ELSE 0 END) AS mobile_app,
-       sum(CASE WHEN channel = 'web' THEN net_amount ELSE 0 END) AS web,
-       sum(CASE WHEN channel = 'partner_api' THEN net_amount ELSE 0 END) AS partner_api
+       CAST(sum(CASE WHEN channel = 'mobile_app' THEN CAST(net_amount AS DECIMAL(28, 6)) ELSE 0 END) AS DOUBLE) AS mobile_app,
+       CAST(sum(CASE WHEN channel = 'web' THEN CAST(net_amount AS DECIMAL(28, 6)) ELSE 0 END) AS DOUBLE) AS web,
+       CAST(sum(CASE WHEN channel = 'partner_api' THEN CAST(net_amount AS DECIMAL(28, 6)) ELSE 0 END) AS DOUBLE) AS partner_api
 FROM staged_orders GROUP BY customer_id

@@ -9,6 +9,7 @@ stopped run is resumed by running it again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -17,18 +18,59 @@ from ordermart.operators.history import append_versions
 from ordermart.operators.incremental import (high_water_mark, new_since, read_stored,
                                              replace_key_groups, table_exists)
 from ordermart.plans import snapshots, staging
-from ordermart.sources import schemas
-from ordermart.sources.storage import checkpoint_root
-from ordermart.sources.writers import read_table, replace_table, write_table
+from ordermart.sources.writers import read_table, write_table
 
 PARTITION = "order_date"
 
 
-def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Cut the lineage of a batch that several steps read, on the shared
-    checkpoint folder."""
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _batches(spark: SparkSession, log: str) -> list[int]:
+    root, fs = _fs(spark, log)
+    if not fs.exists(root):
+        return []
+    return sorted(int(st.getPath().getName().removeprefix("batch="))
+                  for st in fs.listStatus(root)
+                  if st.isDirectory() and st.getPath().getName().startswith("batch="))
+
+
+def logged_merge(spark: SparkSession, location: str,
+                 compute: Callable[[], tuple[DataFrame, DataFrame]],
+                 apply: Callable[[DataFrame, DataFrame], None]) -> None:
+    """Run a merge through a batch log next to the table.
+
+    The batch (its rows and the keys it replaces) is first stored completely
+    as ``<location>_batches/batch=<n>``; only then is it applied, and the
+    batch is marked merged afterwards.  A run that finds the newest batch
+    stored but not marked applies that batch again (merges are idempotent)
+    instead of computing a new one, so a stop at any point neither loses nor
+    double-applies a batch, even though applying it moves the table's marks.
+    """
+    log = f"{location.rstrip('/')}_batches"
+    done = _batches(spark, log)
+    n = done[-1] if done else 0
+    folder = f"{log}/batch={n}"
+    stored = n > 0 and _exists(spark, f"{folder}/rows/_SUCCESS") and _exists(
+        spark, f"{folder}/keys/_SUCCESS")
+    if not (stored and not _exists(spark, f"{folder}/_MERGED")):
+        if stored or n == 0:
+            n += 1
+            folder = f"{log}/batch={n}"
+        rows, keys = compute()
+        write_table(rows, f"{folder}/rows")
+        write_table(keys, f"{folder}/keys")
+    apply(read_table(spark, f"{folder}/rows"), read_table(spark, f"{folder}/keys"))
+    marker, fs = _fs(spark, f"{folder}/_MERGED")
+    fs.create(marker, True).close()
 
 
 def merge_staged_orders(spark: SparkSession, location: str, raw_orders: DataFrame,
@@ -40,14 +82,18 @@ def merge_staged_orders(spark: SparkSession, location: str, raw_orders: DataFram
     stored line of an event chosen by the deduplication is replaced, so a
     redelivery that is a test or has no items removes the old lines.
     """
-    mark = None
-    if table_exists(spark, location):
-        mark = high_water_mark(read_stored(spark, location), "_loaded_at")
-    fresh = new_since(raw_orders, "_loaded_at", mark)
-    latest = _materialise(spark, staging.latest_event_deliveries(fresh))
-    lines = staging.stage_order_lines(staging.keep_real_events(latest), mask_pii)
-    replace_key_groups(spark, location, lines, latest.select("event_id"), "event_id",
-                       PARTITION, null_safe=True)
+    def compute() -> tuple[DataFrame, DataFrame]:
+        mark = None
+        if table_exists(spark, location):
+            mark = high_water_mark(read_stored(spark, location), "_loaded_at")
+        latest = staging.latest_event_deliveries(new_since(raw_orders, "_loaded_at", mark))
+        return (staging.stage_order_lines(staging.keep_real_events(latest), mask_pii),
+                latest.select("event_id"))
+
+    def apply(lines: DataFrame, keys: DataFrame) -> None:
+        replace_key_groups(spark, location, lines, keys, "event_id", PARTITION, null_safe=True)
+
+    logged_merge(spark, location, compute, apply)
 
 
 def merge_order_facts(spark: SparkSession, location: str, fact: DataFrame,
@@ -59,14 +105,18 @@ def merge_order_facts(spark: SparkSession, location: str, fact: DataFrame,
     pass), so late and corrected lines are skipped.  Without it every line is
     merged, which applies corrections.  Key groups are replaced whole.
     """
-    batch = fact
-    if use_mark and table_exists(spark, location):
-        mark = high_water_mark(read_stored(spark, location, [PARTITION],
-                                           {PARTITION: T.DateType()}), PARTITION)
-        batch = new_since(fact, PARTITION, mark)
-    batch = _materialise(spark, batch)
-    replace_key_groups(spark, location, batch, batch.select("order_line_key"),
-                       "order_line_key", PARTITION)
+    def compute() -> tuple[DataFrame, DataFrame]:
+        batch = fact
+        if use_mark and table_exists(spark, location):
+            mark = high_water_mark(read_stored(spark, location, [PARTITION],
+                                               {PARTITION: T.DateType()}), PARTITION)
+            batch = new_since(fact, PARTITION, mark)
+        return batch, batch.select("order_line_key").distinct()
+
+    def apply(lines: DataFrame, keys: DataFrame) -> None:
+        replace_key_groups(spark, location, lines, keys, "order_line_key", PARTITION)
+
+    logged_merge(spark, location, compute, apply)
 
 
 def read_stored_lines(spark: SparkSession, location: str, columns: list[str]) -> DataFrame:
@@ -74,25 +124,45 @@ def read_stored_lines(spark: SparkSession, location: str, columns: list[str]) ->
     return stored.select(*[c for c in columns if c in stored.columns])
 
 
+def _history_runs(spark: SparkSession, location: str) -> list[tuple[int, str]]:
+    """Committed runs ``run=<n>`` of a stored history, oldest first."""
+    root, fs = _fs(spark, location)
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("run=") and _exists(
+                spark, f"{st.getPath().toString()}/_SUCCESS"):
+            out.append((int(name.removeprefix("run=")), st.getPath().toString()))
+    return sorted(out)
+
+
+def read_history(spark: SparkSession, location: str) -> DataFrame | None:
+    """The current history: its newest committed run, or None before the first."""
+    runs = _history_runs(spark, location)
+    return read_table(spark, runs[-1][1]) if runs else None
+
+
+def _store_history_run(spark: SparkSession, location: str, history: DataFrame) -> None:
+    """Store a new history as the next run; earlier runs stay untouched, so a
+    stop while writing leaves the current history readable."""
+    runs = _history_runs(spark, location)
+    write_table(history, f"{location}/run={(runs[-1][0] if runs else 0) + 1}")
+
+
 def customer_history_run(spark: SparkSession, location: str, raw_orders: DataFrame) -> None:
     """One timestamp snapshot run of the customer history stored at ``location``."""
-    history = read_table(spark, location) if table_exists(spark, location) else None
-    new = snapshots.customer_tier_run(history, raw_orders)
-    if history is None:
-        write_table(new, location)
-    else:
-        replace_table(spark, location, new)
+    history = read_history(spark, location)
+    _store_history_run(spark, location, snapshots.customer_tier_run(history, raw_orders))
 
 
 def product_history_run(spark: SparkSession, location: str, raw_products: DataFrame,
                         run_time: dt.datetime) -> None:
     """One change snapshot run of the product history stored at ``location``."""
-    history = read_table(spark, location) if table_exists(spark, location) else None
-    new = snapshots.product_price_run(history, raw_products, run_time)
-    if history is None:
-        write_table(new, location)
-    else:
-        replace_table(spark, location, new)
+    history = read_history(spark, location)
+    _store_history_run(spark, location,
+                       snapshots.product_price_run(history, raw_products, run_time))
 
 
 def _finished_chunks(spark: SparkSession, location: str) -> list[tuple[dt.date, str]]:

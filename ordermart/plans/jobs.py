@@ -361,7 +361,7 @@ def build_customer_tier_history(spark: SparkSession, tables_dir: str) -> DataFra
     location = new_run_dir(spark, "customer_tier_history")
     incremental.customer_history_run(spark, location, _first_run(m.tables).raw_orders)
     incremental.customer_history_run(spark, location, m.tables.raw_orders)
-    return read_table(spark, location).select(*snapshots.CUSTOMER_HISTORY_COLUMNS)
+    return incremental.read_history(spark, location).select(*snapshots.CUSTOMER_HISTORY_COLUMNS)
 
 
 def build_product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -371,7 +371,7 @@ def build_product_price_history(spark: SparkSession, tables_dir: str) -> DataFra
     before = loaded_before(m.tables.raw_products, FIRST_RUN_CUTOFF)
     incremental.product_history_run(spark, location, before, FIRST_RUN_CUTOFF)
     incremental.product_history_run(spark, location, m.tables.raw_products, m.as_of)
-    return read_table(spark, location).select(*snapshots.PRODUCT_HISTORY_COLUMNS)
+    return incremental.read_history(spark, location).select(*snapshots.PRODUCT_HISTORY_COLUMNS)
 
 
 # Days per stored step of a history replay.

@@ -1,6 +1,6 @@
 -- Net revenue of successful fact lines per month and category (DuckDB dialect).
 SELECT CAST(year(order_date) AS INTEGER) AS order_year,
        CAST(month(order_date) AS INTEGER) AS order_month, category,
-       sum(net_amount) AS net_revenue
+       CAST(sum(CAST(net_amount AS DECIMAL(28, 6))) AS DOUBLE) AS net_revenue
 FROM order_facts WHERE payment_status = 'success'
 GROUP BY ALL

@@ -101,3 +101,41 @@ def test_compaction_keeps_rows_and_reduces_files(spark, small_tables, scratch_di
     assert all(after[p] < before[p] or before[p] == 1 for p in before)
     back = read_table(spark, loc, fact.schema, fact.columns)
     assert rows(back) == rows(fact)
+
+
+def test_merge_stopped_after_storing_its_batch_resumes_with_that_batch(spark, small_tables,
+                                                                       scratch_dir):
+    import pytest
+    from ordermart.plans.incremental import _batches, logged_merge
+    raw = read_tables(spark, small_tables).raw_orders
+    loc = os.path.join(scratch_dir, "staged")
+    write_partitioned(staging.staged_orders(loaded_before(raw, dt.datetime(2025, 1, 1))), loc,
+                      ["order_date"])
+    original = incremental.merge_staged_orders
+
+    def stop(lines, keys):
+        raise RuntimeError("stopped")
+
+    # A run that stores its batch and stops before applying it.
+    import ordermart.plans.incremental as inc
+
+    def fake_logged(spark_, location, compute, apply):
+        logged_merge(spark_, location, compute, stop)
+
+    inc.logged_merge, saved = fake_logged, inc.logged_merge
+    try:
+        with pytest.raises(RuntimeError):
+            original(spark, loc, raw)
+    finally:
+        inc.logged_merge = saved
+    assert _batches(spark, loc + "_batches") == [1]
+    # New deliveries would change a recomputed batch; the resumed run must use the stored one.
+    incremental.merge_staged_orders(spark, loc, raw)
+    assert _batches(spark, loc + "_batches") == [1]
+    cols = schemas.STAGED_ORDER_COLUMNS
+    assert rows(incremental.read_stored_lines(spark, loc, cols)) == rows(
+        staging.staged_orders(raw).select(*cols))
+    incremental.merge_staged_orders(spark, loc, raw)
+    assert _batches(spark, loc + "_batches") == [1, 2]
+    assert rows(incremental.read_stored_lines(spark, loc, cols)) == rows(
+        staging.staged_orders(raw).select(*cols))
