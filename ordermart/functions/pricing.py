@@ -52,15 +52,17 @@ def money_sum(col: ColumnLike) -> Column:
     """Sum of a double money column, repeatable across partitionings.
 
     Each value is held to six decimals, summed exactly and returned as a
-    double; NULL only when every value is NULL.
+    double; NULL only when every value is NULL.  A non-finite value cannot be
+    held and counts as NULL instead of failing the job.
     """
-    return F.sum(_c(col).cast(SUM_DECIMAL)).cast(T.DoubleType())
+    return F.sum(_c(col).try_cast(SUM_DECIMAL)).cast(T.DoubleType())
 
 
 def money_sum_where(cond: Column, col: ColumnLike) -> Column:
     """Sum over rows meeting ``cond``; other rows add 0, so the result is
     NULL only when every row meets ``cond`` with a NULL value."""
-    return F.sum(F.when(cond, _c(col).cast(SUM_DECIMAL)).otherwise(F.lit(0))).cast(T.DoubleType())
+    return F.sum(F.when(cond, _c(col).try_cast(SUM_DECIMAL)).otherwise(F.lit(0))).cast(
+        T.DoubleType())
 
 
 def sum_where(cond: Column, col: ColumnLike) -> Column:

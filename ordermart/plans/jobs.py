@@ -186,8 +186,11 @@ def build_payment_method_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def build_product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _model(spark, tables_dir)
-    return _stored(spark, m.product_performance(), "product_performance")
+    """Product performance over the fact, checkpointed once because the
+    distributed rank reads it twice."""
+    m = _staged_once(spark, tables_dir)
+    fact = m.order_facts.checkpoint(eager=True)
+    return _stored(spark, m.product_performance(fact), "product_performance")
 
 
 def build_category_revenue_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,8 +73,8 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
         F.grouping_id().alias("__gid"),
         F.count_distinct("order_id").alias("__orders"),
         F.sum("gross_amount").alias("__gross"),
-        F.sum(F.col("net_amount").cast(dec)).alias("__net"),
-        F.sum((F.col("gross_amount") - F.col("net_amount")).cast(dec)).alias("__discount"),
+        F.sum(F.col("net_amount").try_cast(dec)).alias("__net"),
+        F.sum((F.col("gross_amount") - F.col("net_amount")).try_cast(dec)).alias("__discount"),
         F.avg("discount_pct").alias("__avg_discount"),
     )
     # grouping_id bits: category 2, channel 1 (set when the column is rolled up).
@@ -140,7 +140,7 @@ def channel_performance(fact: DataFrame, ties: str = "all") -> DataFrame:
         F.max(ok).alias("__ok"),
         F.max(failed).alias("__failed"),
         P.sum_where(ok, "gross_amount").alias("__gross"),
-        F.sum(F.when(ok, F.col("net_amount").cast(P.SUM_DECIMAL)).otherwise(F.lit(0)))
+        F.sum(F.when(ok, F.col("net_amount").try_cast(P.SUM_DECIMAL)).otherwise(F.lit(0)))
         .alias("__net"),
         F.count(F.lit(1)).alias("__lines"),
     )
