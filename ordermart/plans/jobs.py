@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.filters import loaded_before
-from ordermart.operators.history import integrity_problems
+from ordermart.operators.history import attribute_changes, integrity_problems
 from ordermart.operators.joins import anti_join
 from ordermart.operators.maintenance import compact_table
 from ordermart.plans import builds, incremental, quality, reports, snapshots, staging
@@ -399,6 +399,30 @@ def build_product_price_history_replay(spark: SparkSession, tables_dir: str) ->
         REPLAY_FIRST_DAY, REPLAY_LAST_DAY, REPLAY_CHUNK_DAYS)
 
 
+def build_customer_tier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Real tier or city changes per customer, read from the day-by-day
+    history: each version that differs from the customer's previous one, with
+    old and new values."""
+    m = _model(spark, tables_dir)
+    hist = snapshots.customer_tier_replay(m.tables.raw_orders, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
+    return attribute_changes(hist, "customer_id", ["customer_tier", "city"])
+
+
+def build_product_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List-price and availability changes per product, with the percentage
+    change of the price, read from the day-by-day product history."""
+    from pyspark.sql import functions as F
+
+    from ordermart.functions.pricing import safe_ratio
+    m = _model(spark, tables_dir)
+    hist = snapshots.product_price_replay(m.tables.raw_products, REPLAY_FIRST_DAY,
+                                          REPLAY_LAST_DAY)
+    changes = attribute_changes(hist, "product_id", ["list_price", "is_available"])
+    delta = F.col("new_list_price") - F.col("old_list_price")
+    return changes.withColumn(
+        "price_change_pct", safe_ratio(delta.cast("double"), F.col("old_list_price"), 100))
+
+
 def build_history_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of the replayed histories with several open or overlapping versions."""
     cust = build_customer_tier_history_replay(spark, tables_dir)

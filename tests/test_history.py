@@ -89,3 +89,34 @@ def test_chunked_replay_resumes_and_equals_one_pass(spark, small_tables, scratch
         want = one_pass(raw, first, last)
         assert rows(got) == rows(want.select(*got.columns))
         assert integrity_problems(got, kind, got.columns[0]).count() == 0
+
+
+def test_attribute_changes_against_a_brute_force_scan(spark, small_tables):
+    from ordermart.operators.history import attribute_changes
+    from ordermart.sources.readers import read_tables
+    raw = read_tables(spark, small_tables).raw_orders
+    hist = snapshots.customer_tier_replay(raw, dt.date(2024, 7, 1), dt.date(2025, 7, 31))
+    got = {(r.customer_id, r.changed_at, r.old_customer_tier, r.new_customer_tier, r.old_city,
+            r.new_city) for r in attribute_changes(hist, "customer_id",
+                                                   ["customer_tier", "city"]).collect()}
+    by_key = {}
+    for r in hist.collect():
+        by_key.setdefault(r.customer_id, []).append(r)
+    want = set()
+    for k, versions in by_key.items():
+        versions.sort(key=lambda r: r.valid_from)
+        for a, b in zip(versions, versions[1:]):
+            if (a.customer_tier, a.city) != (b.customer_tier, b.city):
+                want.add((k, b.valid_from, a.customer_tier, b.customer_tier, a.city, b.city))
+    assert got == want and len(got) > 0
+
+
+def test_product_price_changes_report_real_changes_only(spark, small_tables):
+    from ordermart.plans.jobs import build_product_price_changes
+    out = build_product_price_changes(spark, small_tables).collect()
+    assert out
+    for r in out:
+        assert (r.old_list_price, r.old_is_available) != (r.new_list_price, r.new_is_available)
+        if r.old_list_price not in (None, 0.0) and r.new_list_price is not None:
+            want = (r.new_list_price - r.old_list_price) / r.old_list_price * 100
+            assert abs(r.price_change_pct - want) < 1e-9

@@ -127,3 +127,16 @@ def test_generic_leader_operators(spark):
         {"m": None, "n": "c"}
     ties = most_frequent_per_group(df.where("label is not null"), ["k"], "label", "v", "top")
     assert sorted((r.k, r.top) for r in ties.collect() if r.k == "m") == [("m", "a"), ("m", "b")]
+
+
+def test_daily_approximate_counts_within_bounds(spark, medium_tables):
+    exact = {(r.order_date, r.channel): (r.total_orders, r.successful_orders)
+             for r in jobs.build_channel_performance_first_method(spark, medium_tables).collect()}
+    approx = jobs.build_approx_daily_channel_orders(spark, medium_tables).collect()
+    assert len(approx) == len(exact)
+
+    def close(a, n):
+        return a == 0 if n == 0 else (abs(a - n) <= 1 if n < 20 else abs(a - n) <= 0.05 * n)
+    for r in approx:
+        n_all, n_ok = exact[(r.order_date, r.channel)]
+        assert close(r.approx_orders, n_all) and close(r.approx_successful_orders, n_ok)
