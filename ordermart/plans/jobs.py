@@ -418,9 +418,9 @@ def build_product_price_changes(spark: SparkSession, tables_dir: str) -> DataFra
     hist = snapshots.product_price_replay(m.tables.raw_products, REPLAY_FIRST_DAY,
                                           REPLAY_LAST_DAY)
     changes = attribute_changes(hist, "product_id", ["list_price", "is_available"])
-    delta = F.col("new_list_price") - F.col("old_list_price")
-    return changes.withColumn(
-        "price_change_pct", safe_ratio(delta.cast("double"), F.col("old_list_price"), 100))
+    old_price = F.col("old_list_price").cast("double")
+    delta = F.col("new_list_price").cast("double") - old_price
+    return changes.withColumn("price_change_pct", safe_ratio(delta, old_price, 100))
 
 
 def build_history_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
