@@ -1,0 +1,12 @@
+-- Unexpected event types, payment statuses and currencies with counts (DuckDB dialect).
+SELECT 'event_type' AS column_name, event_type AS value, count(*) AS occurrences
+FROM staged_orders
+WHERE event_type NOT IN ('order_placed', 'order_cancelled', 'add_to_cart', 'checkout',
+                         'page_view')
+GROUP BY event_type
+UNION ALL
+SELECT 'payment_status', payment_status, count(*) FROM staged_orders
+WHERE payment_status NOT IN ('success', 'failed', 'pending') GROUP BY payment_status
+UNION ALL
+SELECT 'currency_code', currency_code, count(*) FROM staged_orders
+WHERE currency_code NOT IN ('INR', 'USD', 'GBP', 'AED', 'EUR') GROUP BY currency_code

@@ -1,0 +1,4 @@
+-- Mean customer average order value and whether it lies in 0..100,000 (DuckDB dialect).
+SELECT avg(avg_order_value) AS mean_value,
+       coalesce(avg(avg_order_value) BETWEEN 0 AND 100000, true) AS passed
+FROM customer_dimension

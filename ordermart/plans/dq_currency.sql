@@ -1,0 +1,3 @@
+-- Staged lines with a currency outside the accepted codes (DuckDB dialect).
+SELECT event_id, order_id, product_id, currency_code FROM staged_orders
+WHERE currency_code NOT IN ('INR', 'USD', 'GBP', 'AED', 'EUR')

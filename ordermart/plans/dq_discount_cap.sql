@@ -1,0 +1,2 @@
+-- Staged lines with a discount above 60 percent (DuckDB dialect).
+SELECT event_id, order_id, product_id, discount_pct FROM staged_orders WHERE discount_pct > 60

@@ -1,0 +1,2 @@
+-- Fact row count and whether it reaches 1,000 (DuckDB dialect).
+SELECT count(*) AS row_count, count(*) >= 1000 AS passed FROM order_facts

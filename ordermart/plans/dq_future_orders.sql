@@ -1,0 +1,3 @@
+-- Staged lines dated after 2025-08-01 (DuckDB dialect).
+SELECT event_id, order_id, product_id, order_date FROM staged_orders
+WHERE order_date > DATE '2025-08-01'

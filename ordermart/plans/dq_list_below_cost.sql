@@ -1,0 +1,2 @@
+-- Staged products priced below cost (DuckDB dialect).
+SELECT product_id, list_price, cost_price FROM staged_products WHERE list_price < cost_price

@@ -1,0 +1,2 @@
+-- Staged lines with a negative unit price (DuckDB dialect).
+SELECT event_id, order_id, product_id, unit_price FROM staged_orders WHERE unit_price < 0

@@ -1,0 +1,13 @@
+-- Staged rows missing a required id or quantity, one row per rule (DuckDB dialect).
+SELECT 'staged_products' AS table_name, 'product_id' AS column_name,
+       CAST(NULL AS VARCHAR) AS event_id, CAST(NULL AS VARCHAR) AS order_id, product_id
+FROM staged_products WHERE product_id IS NULL
+UNION ALL
+SELECT 'staged_orders', 'event_id', event_id, order_id, product_id
+FROM staged_orders WHERE event_id IS NULL
+UNION ALL
+SELECT 'staged_orders', 'quantity', event_id, order_id, product_id
+FROM staged_orders WHERE quantity IS NULL
+UNION ALL
+SELECT 'staged_orders', 'customer_id', event_id, order_id, product_id
+FROM staged_orders WHERE customer_id IS NULL

@@ -1,0 +1,4 @@
+-- Staged lines naming a product the staged catalogue lacks (DuckDB dialect).
+SELECT o.event_id, o.order_id, o.product_id FROM staged_orders o
+WHERE o.product_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM staged_products p WHERE p.product_id = o.product_id)

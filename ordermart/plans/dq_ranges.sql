@@ -1,0 +1,7 @@
+-- Margins outside 0..100 and line net amounts outside 0..1,000,000 (DuckDB dialect).
+SELECT 'margin_pct' AS rule, product_id, CAST(NULL AS VARCHAR) AS event_id,
+       CAST(NULL AS VARCHAR) AS order_id, margin_pct AS value
+FROM staged_products WHERE margin_pct NOT BETWEEN 0 AND 100
+UNION ALL
+SELECT 'net_amount', product_id, event_id, order_id, net_amount
+FROM staged_orders WHERE net_amount NOT BETWEEN 0 AND 1000000

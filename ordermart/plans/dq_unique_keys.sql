@@ -1,0 +1,7 @@
+-- Repeated product ids and event ids in the staged tables (DuckDB dialect).
+SELECT 'staged_products' AS table_name, 'product_id' AS column_name, product_id AS value,
+       count(*) AS occurrences
+FROM staged_products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1
+UNION ALL
+SELECT 'staged_orders', 'event_id', event_id, count(*)
+FROM staged_orders WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1

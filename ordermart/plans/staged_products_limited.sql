@@ -1,0 +1,2 @@
+-- The five staged products with the smallest ids, NULL first (DuckDB dialect).
+SELECT * FROM staged_products ORDER BY product_id ASC NULLS FIRST LIMIT 5

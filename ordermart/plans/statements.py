@@ -34,6 +34,22 @@ STATEMENTS = {
     "product_performance": ("product_performance.sql", FACT),
     "category_revenue_pivot": ("category_revenue_pivot.sql", STAGE),
     "channel_revenue_pivot": ("channel_revenue_pivot.sql", ["staged_orders"]),
+    "staged_products_limited": ("staged_products_limited.sql", ["staged_products"]),
+    "order_items_exploded": ("order_items_exploded.sql", []),
+    "product_availability_macro_form": ("product_availability_macro_form.sql", []),
+    "dq_currency": ("dq_currency.sql", ["staged_orders"]),
+    "dq_discount_cap": ("dq_discount_cap.sql", ["staged_orders"]),
+    "dq_future_orders": ("dq_future_orders.sql", ["staged_orders"]),
+    "dq_negative_prices": ("dq_negative_prices.sql", ["staged_orders"]),
+    "dq_orphan_products": ("dq_orphan_products.sql", STAGE),
+    "dq_list_below_cost": ("dq_list_below_cost.sql", ["staged_products"]),
+    "dq_not_null": ("dq_not_null.sql", STAGE),
+    "dq_unique_keys": ("dq_unique_keys.sql", STAGE),
+    "dq_accepted_values": ("dq_accepted_values.sql", ["staged_orders"]),
+    "dq_ranges": ("dq_ranges.sql", STAGE),
+    "dq_fact_row_count": ("dq_fact_row_count.sql", FACT),
+    "dq_avg_order_value_mean": ("dq_avg_order_value_mean.sql",
+                                CUSTOMERS + ["customer_dimension"]),
 }
 
 
