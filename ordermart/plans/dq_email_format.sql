@@ -1,0 +1,3 @@
+-- Clear-text emails that are not lower-case addresses (DuckDB dialect).
+SELECT event_id, customer_id, clear_email AS email FROM staged_order_lines
+WHERE NOT regexp_full_match(clear_email, '[a-z0-9._%+-]+@[a-z0-9.-]+[.][a-z]{2,}')

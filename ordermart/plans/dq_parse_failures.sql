@@ -1,0 +1,25 @@
+-- Staged values that became NULL although their raw text was present,
+-- leaving out values nulled by a rule (DuckDB dialect).
+WITH present AS (
+    SELECT *,
+           coalesce(length(trim(src_occurred_at, ' ')) > 0, false) AS p_occ,
+           coalesce(length(trim(src_order_date, ' ')) > 0, false) AS p_date,
+           coalesce(length(trim(src_order_total, ' ')) > 0, false) AS p_total,
+           coalesce(length(trim(src_unit_price, ' ')) > 0, false) AS p_price,
+           coalesce(length(trim(src_quantity, ' ')) > 0, false) AS p_qty,
+           coalesce(length(trim(src_discount_pct, ' ')) > 0, false) AS p_disc
+    FROM staged_order_lines
+)
+SELECT 'occurred_at' AS column_name,
+       count(*) FILTER (WHERE occurred_at IS NULL AND p_occ) AS failures
+FROM present
+UNION ALL SELECT 'order_date', count(*) FILTER (WHERE order_date IS NULL AND p_date) FROM present
+UNION ALL SELECT 'order_total', count(*) FILTER (WHERE order_total IS NULL AND p_total) FROM present
+UNION ALL SELECT 'unit_price', count(*) FILTER (WHERE unit_price IS NULL AND p_price) FROM present
+UNION ALL SELECT 'quantity', count(*) FILTER (
+    WHERE quantity IS NULL AND p_qty
+      AND NOT coalesce(regexp_full_match(trim(src_quantity), '[+-]?[0-9]+')
+                       AND TRY_CAST(src_quantity AS BIGINT) = 0, false)) FROM present
+UNION ALL SELECT 'discount_pct', count(*) FILTER (
+    WHERE discount_pct IS NULL AND p_disc
+      AND NOT coalesce(TRY_CAST(src_discount_pct AS FLOAT) > 60, false)) FROM present

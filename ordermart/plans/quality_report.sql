@@ -1,0 +1,51 @@
+-- Failure count and status of every quality rule (DuckDB dialect), over the
+-- staged tables, the fact and the customer dimension; run date 2025-08-01.
+WITH counts AS (
+    SELECT 1 AS pos, 'dq_list_below_cost' AS rule,
+           (SELECT count(*) FROM staged_products WHERE list_price < cost_price) AS failures
+    UNION ALL SELECT 2, 'dq_unique_keys:product_id', (SELECT count(*) FROM (
+        SELECT product_id FROM staged_products WHERE product_id IS NOT NULL
+        GROUP BY product_id HAVING count(*) > 1))
+    UNION ALL SELECT 3, 'dq_not_null:product_id',
+        (SELECT count(*) FROM staged_products WHERE product_id IS NULL)
+    UNION ALL SELECT 4, 'dq_ranges:margin_pct',
+        (SELECT count(*) FROM staged_products WHERE margin_pct NOT BETWEEN 0 AND 100)
+    UNION ALL SELECT 5, 'dq_unique_keys:event_id', (SELECT count(*) FROM (
+        SELECT event_id FROM staged_orders WHERE event_id IS NOT NULL
+        GROUP BY event_id HAVING count(*) > 1))
+    UNION ALL SELECT 6, 'dq_not_null:event_id',
+        (SELECT count(*) FROM staged_orders WHERE event_id IS NULL)
+    UNION ALL SELECT 7, 'dq_accepted_values:event_type', (SELECT count(DISTINCT event_type)
+        FROM staged_orders WHERE event_type NOT IN ('order_placed', 'order_cancelled',
+                                                    'add_to_cart', 'checkout', 'page_view'))
+    UNION ALL SELECT 8, 'dq_accepted_values:payment_status', (SELECT count(DISTINCT payment_status)
+        FROM staged_orders WHERE payment_status NOT IN ('success', 'failed', 'pending'))
+    UNION ALL SELECT 9, 'dq_accepted_values:currency_code', (SELECT count(DISTINCT currency_code)
+        FROM staged_orders WHERE currency_code NOT IN ('INR', 'USD', 'GBP', 'AED', 'EUR'))
+    UNION ALL SELECT 10, 'dq_currency', (SELECT count(*) FROM staged_orders
+        WHERE currency_code NOT IN ('INR', 'USD', 'GBP', 'AED', 'EUR'))
+    UNION ALL SELECT 11, 'dq_not_null:quantity',
+        (SELECT count(*) FROM staged_orders WHERE quantity IS NULL)
+    UNION ALL SELECT 12, 'dq_not_null:customer_id',
+        (SELECT count(*) FROM staged_orders WHERE customer_id IS NULL)
+    UNION ALL SELECT 13, 'dq_orphan_products', (SELECT count(*) FROM staged_orders o
+        WHERE o.product_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM staged_products p WHERE p.product_id = o.product_id))
+    UNION ALL SELECT 14, 'dq_ranges:net_amount',
+        (SELECT count(*) FROM staged_orders WHERE net_amount NOT BETWEEN 0 AND 1000000)
+    UNION ALL SELECT 15, 'dq_email_format', (SELECT count(*) FROM staged_order_lines
+        WHERE NOT regexp_full_match(clear_email, '[a-z0-9._%+-]+@[a-z0-9.-]+[.][a-z]{2,}'))
+    UNION ALL SELECT 16, 'dq_fact_row_count',
+        (SELECT CASE WHEN count(*) >= 1000 THEN 0 ELSE 1 END FROM order_facts)
+    UNION ALL SELECT 17, 'dq_avg_order_value_mean', (SELECT CASE WHEN coalesce(
+        avg(avg_order_value) BETWEEN 0 AND 100000, true) THEN 0 ELSE 1 END
+        FROM customer_dimension)
+    UNION ALL SELECT 18, 'dq_discount_cap',
+        (SELECT count(*) FROM staged_orders WHERE discount_pct > 60)
+    UNION ALL SELECT 19, 'dq_future_orders',
+        (SELECT count(*) FROM staged_orders WHERE order_date > DATE '2025-08-01')
+    UNION ALL SELECT 20, 'dq_negative_prices',
+        (SELECT count(*) FROM staged_orders WHERE unit_price < 0)
+)
+SELECT rule, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM counts ORDER BY pos

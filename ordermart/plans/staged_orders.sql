@@ -1,98 +1,26 @@
--- Clean, deduplicated order lines with personal data masked (DuckDB dialect),
--- stated independently of the Spark job as a check of it.
-WITH parsed AS (
-    SELECT
-        _loaded_at,
-        data,
-        CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT' THEN data END AS doc
-    FROM raw_orders
-),
-latest AS (
-    SELECT
-        _loaded_at,
-        data,
-        doc,
-        trim(json_extract_string(doc, '$.event_id'), ' ') AS event_id
-    FROM parsed
-    QUALIFY row_number() OVER (
-        PARTITION BY trim(json_extract_string(doc, '$.event_id'), ' ')
-        ORDER BY _loaded_at DESC, data DESC) = 1
-),
-kept AS (
-    SELECT * FROM latest
-    WHERE lower(json_extract_string(doc, '$.metadata.is_test_event')) != 'true'
-),
-items AS (
-    SELECT
-        k.*,
-        unnest(CASE json_type(doc, '$.order.items')
-                   WHEN 'ARRAY' THEN json_extract(doc, '$.order.items[*]')
-                   WHEN 'OBJECT' THEN [json_extract(doc, '$.order.items')]
-                   ELSE [] END) AS item
-    FROM kept k
-),
-fields AS (
-    SELECT
-        _loaded_at,
-        event_id,
-        json_extract_string(doc, '$.event_type') AS event_type,
-        json_extract_string(doc, '$.occurred_at') AS occurred_at,
-        json_extract_string(doc, '$.customer.id') AS customer_id,
-        json_extract_string(doc, '$.customer.email') AS email,
-        json_extract_string(doc, '$.customer.phone') AS phone,
-        json_extract_string(doc, '$.customer.tier') AS customer_tier,
-        json_extract_string(doc, '$.customer.address.city') AS city,
-        json_extract_string(doc, '$.customer.address.country') AS country_code,
-        json_extract_string(doc, '$.order.order_id') AS order_id,
-        json_extract_string(doc, '$.order.channel') AS channel,
-        json_extract_string(doc, '$.order.placed_at') AS placed_at,
-        json_extract_string(doc, '$.order.currency') AS currency_code,
-        json_extract_string(doc, '$.order.total_amount') AS order_total,
-        json_extract_string(doc, '$.order.payment.method') AS payment_method,
-        json_extract_string(doc, '$.order.payment.status') AS payment_status,
-        json_extract_string(item, '$.product_id') AS product_id,
-        json_extract_string(item, '$.qty') AS qty,
-        json_extract_string(item, '$.unit_price') AS unit_price,
-        json_extract_string(item, '$.discount_pct') AS discount_pct
-    FROM items
-),
-cleaned AS (
-    SELECT
-        _loaded_at,
-        event_id,
-        lower(trim(event_type, ' ')) AS event_type,
-        try_strptime(occurred_at, '%d/%m/%Y %H:%M:%S') AS occurred_at,
-        trim(customer_id, ' ') AS customer_id,
-        'Customer_' || trim(customer_id, ' ') AS customer_name,
-        md5(lower(trim(email, ' '))) AS email,
-        right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) AS phone,
-        coalesce(array_to_string(list_transform(string_split(lower(customer_tier), ' '),
-            lambda w: upper(w[1]) || w[2:]), ' '), 'Standard') AS customer_tier,
-        array_to_string(list_transform(string_split(lower(city), ' '),
-            lambda w: upper(w[1]) || w[2:]), ' ') AS city,
-        upper(trim(country_code, ' ')) AS country_code,
-        trim(order_id, ' ') AS order_id,
-        lower(replace(channel, ' ', '')) AS channel,
-        CASE WHEN placed_at LIKE '__/__/____%'
-             THEN CAST(try_strptime(placed_at, '%d/%m/%Y') AS DATE)
-             ELSE CAST(try_strptime(placed_at, '%Y-%m-%d') AS DATE) END AS order_date,
-        upper(trim(currency_code, ' ')) AS currency_code,
-        TRY_CAST(replace(replace(trim(order_total, ' '), '$', ''), ',', '') AS DECIMAL(12, 2))
-            AS order_total,
-        trim(product_id, ' ') AS product_id,
-        nullif(CASE WHEN regexp_full_match(trim(qty), '[+-]?[0-9]+')
-                    THEN TRY_CAST(qty AS INTEGER) END, 0) AS quantity,
-        TRY_CAST(replace(replace(trim(unit_price, ' '), '$', ''), ',', '') AS DECIMAL(12, 2))
-            AS unit_price,
-        CASE WHEN TRY_CAST(discount_pct AS FLOAT) > 60 THEN NULL
-             ELSE TRY_CAST(discount_pct AS FLOAT) END AS discount_pct,
-        lower(replace(payment_method, ' ', '')) AS payment_method,
-        lower(payment_status) AS payment_status
-    FROM fields
-)
-SELECT
-    *,
-    quantity * unit_price AS gross_amount,
-    CAST(quantity * unit_price AS DOUBLE)
-        * (1 - CAST(coalesce(discount_pct, 0) AS DOUBLE) / 100) AS net_amount
-FROM cleaned
+-- Clean, deduplicated order lines with personal data masked (DuckDB dialect).
+SELECT _loaded_at,
+       event_id,
+       event_type,
+       occurred_at,
+       customer_id,
+       customer_name,
+       email,
+       phone,
+       customer_tier,
+       city,
+       country_code,
+       order_id,
+       channel,
+       order_date,
+       currency_code,
+       order_total,
+       product_id,
+       quantity,
+       unit_price,
+       discount_pct,
+       payment_method,
+       payment_status,
+       gross_amount,
+       net_amount
+FROM staged_order_lines

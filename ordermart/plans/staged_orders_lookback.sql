@@ -1,0 +1,3 @@
+-- Staged lines of events whose kept delivery loaded within 30 days of
+-- 2025-08-01, i.e. at or after 2025-07-02 00:00 UTC (DuckDB dialect).
+SELECT * FROM staged_orders WHERE _loaded_at >= TIMESTAMPTZ '2025-07-02 00:00:00+00'

@@ -1,0 +1,26 @@
+-- Staged order lines with names and emails in clear (DuckDB dialect).
+SELECT _loaded_at,
+       event_id,
+       event_type,
+       occurred_at,
+       customer_id,
+       clear_name AS customer_name,
+       clear_email AS email,
+       phone,
+       customer_tier,
+       city,
+       country_code,
+       order_id,
+       channel,
+       order_date,
+       currency_code,
+       order_total,
+       product_id,
+       quantity,
+       unit_price,
+       discount_pct,
+       payment_method,
+       payment_status,
+       gross_amount,
+       net_amount
+FROM staged_order_lines

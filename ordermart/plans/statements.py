@@ -10,17 +10,23 @@ import os
 _HERE = os.path.dirname(__file__)
 
 # Each statement's file and the derived relations it reads, in build order.
-STAGE = ["staged_orders", "staged_products"]
+STAGE = ["staged_order_lines", "staged_orders", "staged_products"]
 FACT = STAGE + ["order_facts"]
 CUSTOMERS = STAGE + ["enriched_orders", "customer_summary"]
 STATEMENTS = {
-    "staged_orders": ("staged_orders.sql", []),
+    "staged_order_lines": ("staged_order_lines.sql", []),
+    "staged_orders": ("staged_orders.sql", ["staged_order_lines"]),
+    "staged_orders_unmasked": ("staged_orders_unmasked.sql", ["staged_order_lines"]),
+    "staged_orders_lookback": ("staged_orders_lookback.sql",
+                               ["staged_order_lines", "staged_orders"]),
+    "dq_email_format": ("dq_email_format.sql", ["staged_order_lines"]),
+    "dq_parse_failures": ("dq_parse_failures.sql", ["staged_order_lines"]),
     "staged_products": ("staged_products.sql", []),
     "latest_order_deliveries": ("latest_order_deliveries.sql", []),
     "unparsable_order_deliveries": ("unparsable_order_deliveries.sql", []),
     "product_record_fields": ("product_record_fields.sql", []),
     "source_freshness": ("source_freshness.sql", []),
-    "order_row_keys": ("order_row_keys.sql", ["staged_orders"]),
+    "order_row_keys": ("order_row_keys.sql", ["staged_order_lines", "staged_orders"]),
     "enriched_orders": ("enriched_orders.sql", STAGE),
     "customer_summary": ("customer_summary.sql", STAGE + ["enriched_orders"]),
     "customer_dimension": ("customer_dimension.sql", CUSTOMERS),
@@ -33,25 +39,30 @@ STATEMENTS = {
     "payment_method_counts": ("payment_method_counts.sql", FACT),
     "product_performance": ("product_performance.sql", FACT),
     "category_revenue_pivot": ("category_revenue_pivot.sql", STAGE),
-    "channel_revenue_pivot": ("channel_revenue_pivot.sql", ["staged_orders"]),
+    "channel_revenue_pivot": ("channel_revenue_pivot.sql", ["staged_order_lines", "staged_orders"]),
     "staged_products_limited": ("staged_products_limited.sql", ["staged_products"]),
     "order_items_exploded": ("order_items_exploded.sql", []),
     "product_availability_macro_form": ("product_availability_macro_form.sql", []),
-    "dq_currency": ("dq_currency.sql", ["staged_orders"]),
-    "dq_discount_cap": ("dq_discount_cap.sql", ["staged_orders"]),
-    "dq_future_orders": ("dq_future_orders.sql", ["staged_orders"]),
-    "dq_negative_prices": ("dq_negative_prices.sql", ["staged_orders"]),
+    "dq_currency": ("dq_currency.sql", ["staged_order_lines", "staged_orders"]),
+    "dq_discount_cap": ("dq_discount_cap.sql", ["staged_order_lines", "staged_orders"]),
+    "dq_future_orders": ("dq_future_orders.sql", ["staged_order_lines", "staged_orders"]),
+    "dq_negative_prices": ("dq_negative_prices.sql", ["staged_order_lines", "staged_orders"]),
     "dq_orphan_products": ("dq_orphan_products.sql", STAGE),
     "dq_list_below_cost": ("dq_list_below_cost.sql", ["staged_products"]),
     "dq_not_null": ("dq_not_null.sql", STAGE),
     "dq_unique_keys": ("dq_unique_keys.sql", STAGE),
-    "dq_accepted_values": ("dq_accepted_values.sql", ["staged_orders"]),
+    "dq_accepted_values": ("dq_accepted_values.sql", ["staged_order_lines", "staged_orders"]),
     "dq_ranges": ("dq_ranges.sql", STAGE),
     "dq_fact_row_count": ("dq_fact_row_count.sql", FACT),
     "dq_avg_order_value_mean": ("dq_avg_order_value_mean.sql",
                                 CUSTOMERS + ["customer_dimension"]),
+    "quality_report": ("quality_report.sql",
+                       CUSTOMERS + ["customer_dimension", "order_facts"]),
 }
 
+# Statements of shared relations that no job returns on its own.
+HELPERS = {"staged_order_lines"}
+
 
 def _text(name: str) -> str:
     with open(os.path.join(_HERE, STATEMENTS[name][0])) as f:

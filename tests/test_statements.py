@@ -41,11 +41,16 @@ JOBS = {
     "dq_ranges": jobs.build_dq_ranges,
     "dq_fact_row_count": jobs.build_dq_fact_row_count,
     "dq_avg_order_value_mean": jobs.build_dq_avg_order_value_mean,
+    "staged_orders_unmasked": jobs.build_staged_orders_unmasked,
+    "staged_orders_lookback": jobs.build_staged_orders_lookback,
+    "dq_email_format": jobs.build_dq_email_format,
+    "dq_parse_failures": jobs.build_dq_parse_failures,
+    "quality_report": jobs.build_quality_report,
 }
 
 
 def test_every_statement_has_a_job():
-    assert set(statements.STATEMENTS) == set(JOBS)
+    assert set(statements.STATEMENTS) - statements.HELPERS == set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
