@@ -56,12 +56,20 @@ STATEMENTS = {
     "dq_fact_row_count": ("dq_fact_row_count.sql", FACT),
     "dq_avg_order_value_mean": ("dq_avg_order_value_mean.sql",
                                 CUSTOMERS + ["customer_dimension"]),
+    "customer_deliveries": ("customer_deliveries.sql", []),
+    "product_deliveries": ("product_deliveries.sql", []),
+    "customer_tier_history": ("customer_tier_history.sql", ["customer_deliveries"]),
+    "product_price_history": ("product_price_history.sql", ["product_deliveries"]),
+    "customer_tier_history_replay": ("customer_tier_history_replay.sql",
+                                     ["customer_deliveries"]),
+    "product_price_history_replay": ("product_price_history_replay.sql",
+                                     ["product_deliveries"]),
     "quality_report": ("quality_report.sql",
                        CUSTOMERS + ["customer_dimension", "order_facts"]),
 }
 
 # Statements of shared relations that no job returns on its own.
-HELPERS = {"staged_order_lines"}
+HELPERS = {"staged_order_lines", "customer_deliveries", "product_deliveries"}
 
 
 def _text(name: str) -> str:
