@@ -1,0 +1,6 @@
+-- Fact after a first run and a second run merging every rebuilt line (DuckDB
+-- dialect): the full build plus first-run lines whose key it lacks.
+SELECT * FROM order_facts_first_run
+WHERE order_line_key NOT IN (SELECT order_line_key FROM order_facts)
+UNION ALL
+SELECT * FROM order_facts

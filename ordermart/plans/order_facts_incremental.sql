@@ -1,0 +1,12 @@
+-- Fact after a first run and a second run by the order-date mark (DuckDB
+-- dialect): full-build lines dated after the first run's greatest order date
+-- replace the stored lines with their keys.
+WITH batch AS (
+    SELECT * FROM order_facts
+    WHERE (SELECT max(order_date) FROM order_facts_first_run) IS NULL
+       OR order_date > (SELECT max(order_date) FROM order_facts_first_run)
+)
+SELECT * FROM order_facts_first_run
+WHERE order_line_key NOT IN (SELECT order_line_key FROM batch)
+UNION ALL
+SELECT * FROM batch

@@ -1,0 +1,3 @@
+-- Full-build lines whose key the marked incremental fact lacks (DuckDB dialect).
+SELECT * FROM order_facts
+WHERE order_line_key NOT IN (SELECT order_line_key FROM order_facts_incremental)

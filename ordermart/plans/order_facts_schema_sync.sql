@@ -1,0 +1,12 @@
+-- Marked incremental fact whose second run adds the effective margin column:
+-- set on inserted lines, NULL on the kept first-run lines (DuckDB dialect).
+WITH batch AS (
+    SELECT * FROM order_facts
+    WHERE (SELECT max(order_date) FROM order_facts_first_run) IS NULL
+       OR order_date > (SELECT max(order_date) FROM order_facts_first_run)
+)
+SELECT *, CAST(NULL AS DOUBLE) AS effective_margin_pct FROM order_facts_first_run
+WHERE order_line_key NOT IN (SELECT order_line_key FROM batch)
+UNION ALL
+SELECT *, margin_pct * (1 - CAST(coalesce(discount_pct, 0) AS DOUBLE) / 100)
+FROM batch

@@ -1,0 +1,3 @@
+-- Order deliveries loaded before 2025-01-01, the first run of the two-run
+-- scenarios (DuckDB dialect).
+SELECT * FROM raw_orders WHERE _loaded_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'

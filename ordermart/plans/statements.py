@@ -6,9 +6,23 @@ statements of those relations."""
 from __future__ import annotations
 
 import os
+import re
 
 _HERE = os.path.dirname(__file__)
 
+# Relations that reuse another statement over different inputs: the file of
+# that statement with some relation names replaced.
+RENAMED = {
+    "staged_order_lines_first_run": ("staged_order_lines.sql",
+                                     {"raw_orders": "raw_orders_first_run"}),
+    "staged_orders_first_run": ("staged_orders.sql",
+                                {"staged_order_lines": "staged_order_lines_first_run"}),
+    "order_facts_first_run": ("order_facts.sql", {"staged_orders": "staged_orders_first_run"}),
+}
+FIRST_RUN = ["raw_orders_first_run", "staged_order_lines_first_run", "staged_orders_first_run",
+             "order_facts_first_run"]
+
+
 # Each statement's file and the derived relations it reads, in build order.
 STAGE = ["staged_order_lines", "staged_orders", "staged_products"]
 FACT = STAGE + ["order_facts"]
@@ -64,18 +78,37 @@ STATEMENTS = {
                                      ["customer_deliveries"]),
     "product_price_history_replay": ("product_price_history_replay.sql",
                                      ["product_deliveries"]),
+    "raw_orders_first_run": ("raw_orders_first_run.sql", []),
+    "order_facts_incremental": ("order_facts_incremental.sql", FACT + FIRST_RUN),
+    "order_facts_corrections_upsert": ("order_facts_corrections_upsert.sql", FACT + FIRST_RUN),
+    "order_facts_incremental_gaps": ("order_facts_incremental_gaps.sql",
+                                     FACT + FIRST_RUN + ["order_facts_incremental"]),
+    "order_facts_schema_sync": ("order_facts_schema_sync.sql", FACT + FIRST_RUN),
+    # Jobs whose stored result must equal a rebuild.
+    "staged_orders_incremental": ("staged_orders.sql", ["staged_order_lines"]),
+    "streaming_staged_orders": ("staged_orders.sql", ["staged_order_lines"]),
+    "streaming_order_facts": ("order_facts.sql", STAGE),
+    "compact_order_facts": ("order_facts.sql", STAGE),
     "quality_report": ("quality_report.sql",
                        CUSTOMERS + ["customer_dimension", "order_facts"]),
 }
 
 # Statements of shared relations that no job returns on its own.
-HELPERS = {"staged_order_lines", "customer_deliveries", "product_deliveries"}
+HELPERS = {"staged_order_lines", "customer_deliveries", "product_deliveries",
+           "raw_orders_first_run"}
 
 
 def _text(name: str) -> str:
-    with open(os.path.join(_HERE, STATEMENTS[name][0])) as f:
-        return "\n".join(line for line in f.read().splitlines()
+    if name in RENAMED:
+        file, renames = RENAMED[name]
+    else:
+        file, renames = STATEMENTS[name][0], {}
+    with open(os.path.join(_HERE, file)) as f:
+        text = "\n".join(line for line in f.read().splitlines()
                          if not line.lstrip().startswith("--"))
+    for old, new in renames.items():
+        text = re.sub(rf"\b{old}\b", new, text)
+    return text
 
 
 def statement(name: str) -> str:
