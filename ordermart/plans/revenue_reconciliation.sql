@@ -1,0 +1,21 @@
+-- Successful net revenue per report and whether it matches the fact (DuckDB
+-- dialect), over the fact, the reports and the customer dimension.
+WITH totals AS (
+    SELECT 'fact' AS report, coalesce(CAST(sum(CAST(net_amount AS DECIMAL(28, 6))) AS DOUBLE), 0)
+           AS total_net_revenue
+    FROM order_facts WHERE payment_status = 'success'
+    UNION ALL SELECT 'monthly', coalesce(CAST(sum(CAST(total_net_revenue AS DECIMAL(28, 6)))
+                                              AS DOUBLE), 0) FROM monthly_revenue
+    UNION ALL SELECT 'channel', coalesce(CAST(sum(CAST(total_net_revenue AS DECIMAL(28, 6)))
+                                              AS DOUBLE), 0)
+    FROM channel_performance_first_method
+    UNION ALL SELECT 'product', coalesce(CAST(sum(CAST(total_net_revenue AS DECIMAL(28, 6)))
+                                              AS DOUBLE), 0) FROM product_performance
+    UNION ALL SELECT 'customer', coalesce(CAST(sum(CAST(total_net_revenue AS DECIMAL(28, 6)))
+                                               AS DOUBLE), 0) FROM customer_dimension
+)
+SELECT report, total_net_revenue,
+       abs(total_net_revenue - (SELECT total_net_revenue FROM totals WHERE report = 'fact'))
+           <= 1e-6 * greatest(abs((SELECT total_net_revenue FROM totals WHERE report = 'fact')),
+                              1e-12) AS matches_fact
+FROM totals

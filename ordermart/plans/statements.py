@@ -84,6 +84,17 @@ STATEMENTS = {
     "order_facts_incremental_gaps": ("order_facts_incremental_gaps.sql",
                                      FACT + FIRST_RUN + ["order_facts_incremental"]),
     "order_facts_schema_sync": ("order_facts_schema_sync.sql", FACT + FIRST_RUN),
+    "order_event_fields": ("order_event_fields.sql", []),
+    "revenue_reconciliation": ("revenue_reconciliation.sql", CUSTOMERS + [
+        "customer_dimension", "order_facts", "monthly_revenue",
+        "channel_performance_first_method", "product_performance"]),
+    "history_integrity_check": ("history_integrity_check.sql", [
+        "customer_deliveries", "product_deliveries", "customer_tier_history_replay",
+        "product_price_history_replay"]),
+    "customer_tier_changes": ("customer_tier_changes.sql",
+                              ["customer_deliveries", "customer_tier_history_replay"]),
+    "product_price_changes": ("product_price_changes.sql",
+                              ["product_deliveries", "product_price_history_replay"]),
     # Jobs whose stored result must equal a rebuild.
     "staged_orders_incremental": ("staged_orders.sql", ["staged_order_lines"]),
     "streaming_staged_orders": ("staged_orders.sql", ["staged_order_lines"]),
