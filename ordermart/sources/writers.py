@@ -88,18 +88,3 @@ def null_safe_in(column: str, values: Sequence) -> F.Column:
     if any(v is None for v in values):
         cond = cond | F.col(column).isNull()
     return cond
-
-
-def replace_table(spark: SparkSession, location: str, df: DataFrame,
-                  scratch: str | None = None) -> None:
-    """Replace a table whose new content may be computed from the table itself.
-
-    The content is written completely to a scratch folder first, then copied
-    over the table, so a failure never leaves a half-written table behind the
-    reader of the scratch copy.
-    """
-    from ordermart.sources.storage import new_run_dir
-    tmp = scratch or new_run_dir(spark, "replace")
-    write_table(df, tmp)
-    write_table(read_table(spark, tmp, df.schema, df.columns), location)
-    delete_own_path(spark, tmp)
