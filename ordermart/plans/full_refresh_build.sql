@@ -1,0 +1,14 @@
+-- Rows of every table a full refresh writes (DuckDB dialect); each history is
+-- a first snapshot run, one open version per distinct id.
+SELECT 'staged_orders' AS table_name, count(*) AS row_count FROM staged_orders
+UNION ALL SELECT 'staged_products', count(*) FROM staged_products
+UNION ALL SELECT 'order_facts', count(*) FROM order_facts
+UNION ALL SELECT 'customer_dimension', count(*) FROM customer_dimension
+UNION ALL SELECT 'monthly_revenue', count(*) FROM monthly_revenue
+UNION ALL SELECT 'channel_performance', count(*) FROM channel_performance
+UNION ALL SELECT 'product_performance', count(*) FROM product_performance
+UNION ALL SELECT 'category_revenue_pivot', count(*) FROM category_revenue_pivot
+UNION ALL SELECT 'channel_revenue_pivot', count(*) FROM channel_revenue_pivot
+UNION ALL SELECT 'customer_tier_history', count(DISTINCT customer_id) FROM customer_deliveries
+UNION ALL SELECT 'product_price_history', count(DISTINCT product_id) FROM product_deliveries
+UNION ALL SELECT 'quality_report', count(*) FROM quality_report

@@ -1,0 +1,4 @@
+-- The fact with the effective margin column (DuckDB dialect), over order_facts.
+SELECT *, margin_pct * (1 - CAST(coalesce(discount_pct, 0) AS DOUBLE) / 100)
+          AS effective_margin_pct
+FROM order_facts

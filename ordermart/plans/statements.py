@@ -95,6 +95,11 @@ STATEMENTS = {
                               ["customer_deliveries", "customer_tier_history_replay"]),
     "product_price_changes": ("product_price_changes.sql",
                               ["product_deliveries", "product_price_history_replay"]),
+    "order_facts_with_margin": ("order_facts_with_margin.sql", FACT),
+    "full_refresh_build": ("full_refresh_build.sql", CUSTOMERS + [
+        "customer_dimension", "order_facts", "monthly_revenue", "channel_performance",
+        "product_performance", "category_revenue_pivot", "channel_revenue_pivot",
+        "customer_deliveries", "product_deliveries", "quality_report"]),
     # Jobs whose stored result must equal a rebuild.
     "staged_orders_incremental": ("staged_orders.sql", ["staged_order_lines"]),
     "streaming_staged_orders": ("staged_orders.sql", ["staged_order_lines"]),
