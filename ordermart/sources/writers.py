@@ -64,20 +64,26 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
 
 
 def list_partition_files(spark: SparkSession, location: str) -> dict[str, int]:
-    """Data files per partition folder of a table (for compaction reports)."""
+    """Data files per partition folder of a table (for compaction decisions
+    and reports).  Counts by globbing each partition folder, so the work
+    grows with the number of partitions, not of files."""
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(location)
+    Path = jvm.org.apache.hadoop.fs.Path
+    root = Path(location)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     out: dict[str, int] = {}
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        st = it.next()
-        p = st.getPath()
-        name = p.getName()
-        if name.startswith(("_", ".")) or not name.endswith(".parquet"):
-            continue
-        part = p.getParent().toString().removeprefix(root.toString()).strip("/")
-        out[part] = out.get(part, 0) + 1
+
+    def visit(path, rel: str) -> None:
+        files = fs.globStatus(Path(path, "*.parquet"))
+        n = len(files) if files is not None else 0
+        if n:
+            out[rel] = n
+        for st in fs.listStatus(path):
+            name = st.getPath().getName()
+            if st.isDirectory() and "=" in name and not name.startswith(("_", ".")):
+                visit(st.getPath(), f"{rel}/{name}".strip("/"))
+
+    visit(root, "")
     return out
 
 
