@@ -78,11 +78,10 @@ def sync_schema(current: DataFrame, target_columns: Sequence[str],
 
 def _empty_partitions(spark: SparkSession, location: str, schema: T.StructType,
                       partition_col: str, values: Sequence) -> None:
-    """Remove the rows of the given partitions with static overwrites of no rows."""
+    """Remove the rows of the given partitions with static overwrites of no
+    rows, through a temporary view of the table's folder (no catalog entry)."""
     name = f"__merge_target_{uuid.uuid4().hex[:10]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{partition_col}`) "
-              f"LOCATION '{location}'")
+    spark.sql(f"CREATE TEMPORARY VIEW {name} USING parquet OPTIONS (path '{location}')")
     try:
         data_cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                               for f in schema.fields if f.name != partition_col)
@@ -90,8 +89,7 @@ def _empty_partitions(spark: SparkSession, location: str, schema: T.StructType,
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = '{v}') "
                       f"SELECT {data_cols} FROM range(1) WHERE false")
     finally:
-        # Dropping the registration of an external table keeps its files.
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(name)
 
 
 def replace_key_groups(spark: SparkSession, location: str, batch: DataFrame, keys: DataFrame,
