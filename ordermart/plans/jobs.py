@@ -13,7 +13,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermart.functions.keys import row_key
+from ordermart.functions.pricing import safe_ratio
 from ordermart.operators.filters import loaded_before
 from ordermart.operators.history import attribute_changes, integrity_problems
 from ordermart.operators.joins import anti_join
@@ -23,9 +26,11 @@ from ordermart.plans.model import OrderModel
 from ordermart.session import ensure_utc
 from ordermart.sources import schemas
 from ordermart.sources.readers import RawTables, read_tables
-from ordermart.sources.storage import new_run_dir
+from ordermart.sources.storage import checkpoint_root, new_run_dir
 from ordermart.sources.writers import (publish_view, read_table, write_partitioned,
                                        write_table)
+from ordermart.streaming.order_stream import (fact_lines_merger, staged_lines_merger,
+                                              start_order_stream)
 
 
 def _model(spark: SparkSession, tables_dir: str, **kw) -> OrderModel:
@@ -36,7 +41,6 @@ def _model(spark: SparkSession, tables_dir: str, **kw) -> OrderModel:
 def _staged_once(spark: SparkSession, tables_dir: str, **kw) -> OrderModel:
     """A model whose staged lines and products are computed once and
     checkpointed to the shared folder, for jobs that read them many times."""
-    from ordermart.sources.storage import checkpoint_root
     m = _model(spark, tables_dir, **kw)
     checkpoint_root(spark)
     m.staged_orders = m.staged_orders.checkpoint(eager=True)
@@ -114,7 +118,6 @@ def build_unparsable_order_deliveries(spark: SparkSession, tables_dir: str) -> D
 
 
 def build_order_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ordermart.functions.keys import row_key
     lines = _model(spark, tables_dir).staged_orders
     return lines.select("event_id", "order_id", "product_id",
                         row_key("order_id", "product_id").alias("row_key"))
@@ -411,9 +414,6 @@ def build_customer_tier_changes(spark: SparkSession, tables_dir: str) -> DataFra
 def build_product_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List-price and availability changes per product, with the percentage
     change of the price, read from the day-by-day product history."""
-    from pyspark.sql import functions as F
-
-    from ordermart.functions.pricing import safe_ratio
     m = _model(spark, tables_dir)
     hist = snapshots.product_price_replay(m.tables.raw_products, REPLAY_FIRST_DAY,
                                           REPLAY_LAST_DAY)
@@ -451,7 +451,6 @@ def build_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_streaming_staged_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the order deliveries into the staged table and return it."""
-    from ordermart.streaming.order_stream import staged_lines_merger, start_order_stream
     _model(spark, tables_dir)
     run = new_run_dir(spark, "streaming_staged_orders")
     target = f"{run}/table"
@@ -463,7 +462,6 @@ def build_streaming_staged_orders(spark: SparkSession, tables_dir: str) -> DataF
 
 def build_streaming_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the order deliveries into the fact and return it."""
-    from ordermart.streaming.order_stream import fact_lines_merger, start_order_stream
     m = _model(spark, tables_dir)
     run = new_run_dir(spark, "streaming_order_facts")
     target = f"{run}/table"
