@@ -39,6 +39,8 @@ def test_incremental_build_keeps_staging_equal_to_a_rebuild(spark, small_tables)
     m = OrderModel(read_tables(spark, small_tables))
     assert out["staged_orders"] == m.staged_orders.count()
     assert out["quality_report"] == 20
+    # The fact is merged by its date mark, as in the two-run incremental job.
+    assert out["order_facts"] == jobs.build_order_facts_incremental(spark, small_tables).count()
 
 
 def test_streamed_fact_equals_batch_fact(spark, small_tables, scratch_dir):
