@@ -13,7 +13,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # The order stream keeps the latest delivery of every event in state;
     # RocksDB holds it on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":

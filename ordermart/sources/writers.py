@@ -47,9 +47,10 @@ def write_partitioned(df: DataFrame, location: str, by: Sequence[str],
     partition that holds a large share of the rows.  ``dynamic`` replaces
     only the partitions present in ``df``.
     """
-    writer = df.hint("rebalance", *by).write.mode(mode).partitionBy(*by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    # The mode is always stated, so a session default cannot turn a full
+    # replacement into a partial one or the other way round.
+    writer = (df.hint("rebalance", *by).write.mode(mode).partitionBy(*by)
+              .option("partitionOverwriteMode", "dynamic" if dynamic else "static"))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(location)

@@ -139,3 +139,17 @@ def test_merge_stopped_after_storing_its_batch_resumes_with_that_batch(spark, sm
     assert _batches(spark, loc + "_batches") == [1, 2]
     assert rows(incremental.read_stored_lines(spark, loc, cols)) == rows(
         staging.staged_orders(raw).select(*cols))
+
+
+def test_full_rewrite_stays_full_under_a_dynamic_session_default(spark, scratch_dir):
+    loc = os.path.join(scratch_dir, "t")
+    write_partitioned(spark.createDataFrame([("a", D1, 1), ("n", None, 1)], SCHEMA), loc,
+                      ["order_date"])
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        # Moving the only NULL-dated key empties the NULL partition (full rewrite path).
+        batch = spark.createDataFrame([("n", D2, 2)], SCHEMA)
+        replace_key_groups(spark, loc, batch, batch.select("k"), "k", "order_date")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert stored(spark, loc) == sorted([("a", D1, 1), ("n", D2, 2)], key=repr)
