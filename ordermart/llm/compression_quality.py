@@ -60,13 +60,25 @@ def features(sizes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, ...]:
-    """Weighted logistic regression by Newton steps, with a little shrinkage."""
-    w, weight = np.zeros(x.shape[1]), weight / weight.sum()
-    for _ in range(40):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weight * (p - y)) + 1e-5 * w
-        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-5 * np.eye(len(w))
-        w -= np.clip(np.linalg.solve(curve, slope), -5, 5)
+    """Weighted logistic regression by damped Newton steps on standardised
+    features (the first is constant), with a little shrinkage."""
+    mean, spread = x.mean(0), x.std(0)
+    mean[0], spread[spread < 1e-9] = 0, 1
+    z, w, weight = (x - mean) / spread, np.zeros(x.shape[1]), weight / weight.sum()
+
+    def loss(w: np.ndarray) -> float:
+        return float(weight @ np.logaddexp(0, np.where(y == 1, -1, 1) * (z @ w)) + 5e-5 * w @ w)
+
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
+        slope = z.T @ (weight * (p - y)) + 1e-4 * w
+        curve = (z * (weight * p * (1 - p))[:, None]).T @ z + 1e-4 * np.eye(len(w))
+        step = np.linalg.solve(curve, slope)
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step /= 2
+        w -= step
+    w /= spread
+    w[0] -= mean[1:] @ w[1:]
     return tuple(float(v) for v in w)
 
 
