@@ -12,23 +12,21 @@ from ordermart.sources.schemas import CORRUPT_FIELD, ORDER_ITEMS
 def with_parsed_payload(df: DataFrame, text_col: str, schema: T.StructType,
                         out: str = "payload") -> DataFrame:
     """Add ``out``: the payload parsed with ``schema``, or NULL when the text
-    is not a complete, valid JSON document.
+    is not a complete, valid JSON object.
 
-    Spark keeps partially parsed fields of a broken document; the second step
-    turns such a row into NULL so every field of a truncated payload is NULL.
+    A field of an unexpected shape (text where an object belongs, say) is NULL
+    and leaves the others alone.
     """
-    tmp = f"__{out}_raw"
-    parsed = df.withColumn(
-        tmp, F.from_json(F.col(text_col), schema,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}))
-    return (parsed.withColumn(out, F.when(F.col(f"{tmp}.{CORRUPT_FIELD}").isNull(), F.col(tmp)))
-            .drop(tmp))
+    parsed = F.from_json(F.col(text_col), schema,
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    return df.withColumn(out, F.when(payload_is_valid(text_col), parsed))
 
 
 def payload_is_valid(text_col: str | Column) -> Column:
-    """True when the text is one complete JSON object."""
+    """True when the text is one complete JSON object with nothing after it."""
     col = F.col(text_col) if isinstance(text_col, str) else text_col
-    return F.json_object_keys(col).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(col).isNotNull() & alone, F.lit(False))
 
 
 def json_path(text_col: str, path: str) -> Column:
@@ -39,7 +37,11 @@ def json_path(text_col: str, path: str) -> Column:
 def parse_items(items_text: Column) -> Column:
     """The items list as an array of structs with string leaves.
 
-    A lone object counts as a one-element list; missing, empty or invalid
-    text gives NULL or an empty array.
+    A lone object counts as a one-element list; missing or invalid text gives
+    NULL.  Elements are parsed one by one, so one that is not an object has
+    NULL fields and leaves the others alone.
     """
-    return F.from_json(items_text, ORDER_ITEMS)
+    lone = F.ltrim(items_text).startswith("{")
+    listed = F.when(lone, F.concat(F.lit("["), items_text, F.lit("]"))).otherwise(items_text)
+    return F.transform(F.from_json(listed, "array<string>"),
+                       lambda item: F.from_json(item, ORDER_ITEMS.elementType))

@@ -25,6 +25,8 @@ from ordermart.sources.storage import new_run_dir
 from ordermart.sources.writers import (delete_own_path, null_safe_in, read_table,
                                        write_partitioned)
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 
 def table_exists(spark: SparkSession, location: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -46,8 +48,12 @@ def read_stored(spark: SparkSession, location: str, partition_by: Sequence[str]
 
 
 def high_water_mark(df: DataFrame, column: str) -> Any:
-    """Greatest non-NULL value of ``column``, or None for an empty table."""
-    return df.agg(F.max(column)).first()[0]
+    """Greatest non-NULL value of ``column``, or None for an empty table.
+    Times are in UTC, whatever the zone of the driver."""
+    if df.schema[column].dataType != T.TimestampType():
+        return df.agg(F.max(column)).first()[0]
+    micros = df.agg(F.unix_micros(F.max(column))).first()[0]
+    return None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
 
 
 def new_since(df: DataFrame, column: str, mark: Any) -> DataFrame:

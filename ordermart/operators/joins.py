@@ -1,9 +1,8 @@
 """Enrichment joins.
 
-Only the curated lookups are broadcast, and only after their row count is
-checked; the catalogue can be large, so its joins are left to the planner and
-adaptive execution, which broadcasts at run time only when the measured size
-is small and splits skewed partitions otherwise.
+Join strategies are left to the planner and adaptive execution, which
+broadcasts a side only where its measured size is small and splits skewed
+partitions otherwise.
 """
 
 from __future__ import annotations
@@ -11,20 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every task.
-LOOKUP_BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    Counting a lookup is one cheap job; a larger table falls back to a
-    shuffled join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def join_products(lines: DataFrame, products: DataFrame, attributes: list[str]) -> DataFrame:
     """Left join adding catalogue attributes; unknown products keep their lines
     with NULL attributes, and a NULL product id never matches."""
@@ -34,14 +19,14 @@ def join_products(lines: DataFrame, products: DataFrame, attributes: list[str])
 
 def join_channels(lines: DataFrame, channels: DataFrame) -> DataFrame:
     """Left join of the cleaned channel to the channel lookup, adding label and group."""
-    right = broadcast_if_small(channels.select(
+    right = (channels.select(
         F.col("channel_code").alias("__code"), "channel_label", "channel_group"))
     return lines.join(right, lines["channel"] == right["__code"], "left").drop("__code")
 
 
 def join_countries(customers: DataFrame, countries: DataFrame) -> DataFrame:
     """Left join adding country name, region and default currency."""
-    right = broadcast_if_small(countries.select(
+    right = (countries.select(
         F.col("country_code").alias("__cc"), "country_name", "region", "currency_default"))
     return customers.join(right, customers["country_code"] == right["__cc"], "left").drop("__cc")
 

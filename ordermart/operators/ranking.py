@@ -1,9 +1,4 @@
-"""Leaders and ranks within groups.
-
-These run after aggregation, so each window partition holds one row per
-label of a group (categories of a month, methods of a day and channel), never
-raw lines.
-"""
+"""Ranks within groups of any size."""
 
 from __future__ import annotations
 
@@ -12,31 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def leader_per_group(df: DataFrame, keys: Sequence[str], label: str, measure: str,
-                     out: str) -> DataFrame:
-    """One row per group: the ``label`` with the greatest ``measure`` (NULL
-    measures last), ties to the smaller label with NULL last.  A NULL label
-    can lead."""
-    w = Window.partitionBy(*keys).orderBy(F.col(measure).desc_nulls_last(),
-                                          F.col(label).asc_nulls_last())
-    return (df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
-            .select(*keys, F.col(label).alias(out)))
-
-
-def most_frequent_per_group(counts: DataFrame, keys: Sequence[str], label: str, count: str,
-                            out: str, ties: str = "all") -> DataFrame:
-    """The labels with the top ``count`` per group.  ``ties="all"`` keeps every
-    tied label; ``ties="first"`` keeps the smallest, NULL last."""
-    if ties == "all":
-        w = Window.partitionBy(*keys).orderBy(F.col(count).desc())
-        ranked = counts.withColumn("__r", F.rank().over(w))
-    elif ties == "first":
-        w = Window.partitionBy(*keys).orderBy(F.col(count).desc(), F.col(label).asc_nulls_last())
-        ranked = counts.withColumn("__r", F.row_number().over(w))
-    else:
-        raise ValueError(f"ties must be 'all' or 'first', not {ties!r}")
-    return ranked.where(F.col("__r") == 1).select(*keys, F.col(label).alias(out))
+from ordermart.sources.storage import checkpoint_root
 
 
 def rank_within_group(df: DataFrame, group: Sequence[str], measure: str, out: str,
@@ -49,11 +20,14 @@ def rank_within_group(df: DataFrame, group: Sequence[str], measure: str, out: st
     group spreads over many tasks while equal keys stay together; each task
     ranks its rows locally, and the count of rows of the same group in
     earlier partitions (a table of at most partitions x groups rows) is added
-    as an offset.
+    as an offset.  The partitioned rows are checkpointed: range bounds are
+    sampled, so partitioning twice could count and rank different partitions.
     """
+    checkpoint_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [*[F.col(g).asc_nulls_first() for g in group], F.col(measure).desc_nulls_last()]
-    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn(
+        "__part", F.spark_partition_id()).checkpoint()
     local_w = Window.partitionBy("__part", *group).orderBy(F.col(measure).desc_nulls_last())
     local = ranged.withColumn("__local", F.rank().over(local_w))
     counts = ranged.groupBy("__part", *group).agg(F.count(F.lit(1)).alias("__n"))

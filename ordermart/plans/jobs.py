@@ -189,11 +189,8 @@ def build_payment_method_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def build_product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product performance over the fact, checkpointed once because the
-    distributed rank reads it twice."""
     m = _staged_once(spark, tables_dir)
-    fact = m.order_facts.checkpoint(eager=True)
-    return _stored(spark, m.product_performance(fact), "product_performance")
+    return _stored(spark, m.product_performance(m.order_facts), "product_performance")
 
 
 def build_category_revenue_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,12 +399,18 @@ def build_product_price_history_replay(spark: SparkSession, tables_dir: str) ->
         REPLAY_FIRST_DAY, REPLAY_LAST_DAY, REPLAY_CHUNK_DAYS)
 
 
+def _load_days(deliveries: DataFrame) -> tuple[dt.date, dt.date]:
+    """First and last day on which anything was loaded; today for an empty log."""
+    first, last = deliveries.agg(F.min(F.to_date("_loaded_at")), F.max(F.to_date("_loaded_at"))).head()
+    return first or dt.date.today(), last or dt.date.today()
+
+
 def build_customer_tier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Real tier or city changes per customer, read from the day-by-day
     history: each version that differs from the customer's previous one, with
     old and new values."""
     m = _model(spark, tables_dir)
-    hist = snapshots.customer_tier_replay(m.tables.raw_orders, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
+    hist = snapshots.customer_tier_replay(m.tables.raw_orders, *_load_days(m.tables.raw_orders))
     return attribute_changes(hist, "customer_id", ["customer_tier", "city"])
 
 
@@ -415,8 +418,7 @@ def build_product_price_changes(spark: SparkSession, tables_dir: str) -> DataFra
     """List-price and availability changes per product, with the percentage
     change of the price, read from the day-by-day product history."""
     m = _model(spark, tables_dir)
-    hist = snapshots.product_price_replay(m.tables.raw_products, REPLAY_FIRST_DAY,
-                                          REPLAY_LAST_DAY)
+    hist = snapshots.product_price_replay(m.tables.raw_products, *_load_days(m.tables.raw_products))
     changes = attribute_changes(hist, "product_id", ["list_price", "is_available"])
     old_price = F.col("old_list_price").cast("double")
     delta = F.col("new_list_price").cast("double") - old_price

@@ -15,7 +15,7 @@ ACCEPTED_EVENT_TYPES = ["order_placed", "order_cancelled", "add_to_cart", "check
 ACCEPTED_PAYMENT_STATUSES = ["success", "failed", "pending"]
 ACCEPTED_CURRENCIES = ["INR", "USD", "GBP", "AED", "EUR"]
 # A lower-case address: local part, '@', domain, a dot and a top-level domain of 2+ letters.
-EMAIL_PATTERN = r"^[a-z0-9._%+-]+@[a-z0-9.-]+[.][a-z]{2,}$"
+EMAIL_PATTERN = r"^[a-z0-9._%+-]+@[a-z0-9.-]+[.][a-z]{2,}\z"
 MARGIN_RANGE = (0, 100)
 NET_AMOUNT_RANGE = (0, 1_000_000)
 FACT_MIN_ROWS = 1000

@@ -175,7 +175,8 @@ def channel_performance(fact: DataFrame, ties: str = "all") -> DataFrame:
     return leaders.select(
         *DAY_CHANNEL, "total_orders", "successful_orders", "cancelled_orders",
         P.safe_ratio("successful_orders", "total_orders", 100).alias("success_rate_pct"),
-        "total_gross_revenue", net.alias("total_net_revenue"),
+        F.col("total_gross_revenue").cast("decimal(33,2)").alias("total_gross_revenue"),
+        net.alias("total_net_revenue"),
         P.safe_ratio(net, "successful_orders").alias("avg_order_value"),
         F.col("__method").alias("most_used_payment_method"))
 

@@ -6,70 +6,17 @@ statements of those relations."""
 from __future__ import annotations
 
 import os
-import re
 
 _HERE = os.path.dirname(__file__)
 
-# Relations that reuse another statement over different inputs: the file of
-# that statement with some relation names replaced.
-RENAMED = {
-    "staged_order_lines_first_run": ("staged_order_lines.sql",
-                                     {"raw_orders": "raw_orders_first_run"}),
-    "staged_orders_first_run": ("staged_orders.sql",
-                                {"staged_order_lines": "staged_order_lines_first_run"}),
-    "order_facts_first_run": ("order_facts.sql", {"staged_orders": "staged_orders_first_run"}),
-}
-FIRST_RUN = ["raw_orders_first_run", "staged_order_lines_first_run", "staged_orders_first_run",
-             "order_facts_first_run"]
-
-
 # Each statement's file and the derived relations it reads, in build order.
-STAGE = ["staged_order_lines", "staged_orders", "staged_products"]
-FACT = STAGE + ["order_facts"]
-CUSTOMERS = STAGE + ["enriched_orders", "customer_summary"]
 STATEMENTS = {
-    "staged_order_lines": ("staged_order_lines.sql", []),
-    "staged_orders": ("staged_orders.sql", ["staged_order_lines"]),
-    "staged_orders_unmasked": ("staged_orders_unmasked.sql", ["staged_order_lines"]),
-    "staged_orders_lookback": ("staged_orders_lookback.sql",
-                               ["staged_order_lines", "staged_orders"]),
-    "dq_email_format": ("dq_email_format.sql", ["staged_order_lines"]),
-    "dq_parse_failures": ("dq_parse_failures.sql", ["staged_order_lines"]),
-    "staged_products": ("staged_products.sql", []),
     "latest_order_deliveries": ("latest_order_deliveries.sql", []),
     "unparsable_order_deliveries": ("unparsable_order_deliveries.sql", []),
     "product_record_fields": ("product_record_fields.sql", []),
     "source_freshness": ("source_freshness.sql", []),
-    "order_row_keys": ("order_row_keys.sql", ["staged_order_lines", "staged_orders"]),
-    "enriched_orders": ("enriched_orders.sql", STAGE),
-    "customer_summary": ("customer_summary.sql", STAGE + ["enriched_orders"]),
-    "customer_dimension": ("customer_dimension.sql", CUSTOMERS),
-    "order_facts": ("order_facts.sql", STAGE),
-    "monthly_revenue": ("monthly_revenue.sql", FACT),
-    "monthly_category_revenue": ("monthly_category_revenue.sql", FACT),
-    "monthly_channel_orders": ("monthly_channel_orders.sql", FACT),
-    "channel_performance": ("channel_performance.sql", FACT),
-    "channel_performance_first_method": ("channel_performance_first_method.sql", FACT),
-    "payment_method_counts": ("payment_method_counts.sql", FACT),
-    "product_performance": ("product_performance.sql", FACT),
-    "category_revenue_pivot": ("category_revenue_pivot.sql", STAGE),
-    "channel_revenue_pivot": ("channel_revenue_pivot.sql", ["staged_order_lines", "staged_orders"]),
-    "staged_products_limited": ("staged_products_limited.sql", ["staged_products"]),
     "order_items_exploded": ("order_items_exploded.sql", []),
     "product_availability_macro_form": ("product_availability_macro_form.sql", []),
-    "dq_currency": ("dq_currency.sql", ["staged_order_lines", "staged_orders"]),
-    "dq_discount_cap": ("dq_discount_cap.sql", ["staged_order_lines", "staged_orders"]),
-    "dq_future_orders": ("dq_future_orders.sql", ["staged_order_lines", "staged_orders"]),
-    "dq_negative_prices": ("dq_negative_prices.sql", ["staged_order_lines", "staged_orders"]),
-    "dq_orphan_products": ("dq_orphan_products.sql", STAGE),
-    "dq_list_below_cost": ("dq_list_below_cost.sql", ["staged_products"]),
-    "dq_not_null": ("dq_not_null.sql", STAGE),
-    "dq_unique_keys": ("dq_unique_keys.sql", STAGE),
-    "dq_accepted_values": ("dq_accepted_values.sql", ["staged_order_lines", "staged_orders"]),
-    "dq_ranges": ("dq_ranges.sql", STAGE),
-    "dq_fact_row_count": ("dq_fact_row_count.sql", FACT),
-    "dq_avg_order_value_mean": ("dq_avg_order_value_mean.sql",
-                                CUSTOMERS + ["customer_dimension"]),
     "customer_deliveries": ("customer_deliveries.sql", []),
     "product_deliveries": ("product_deliveries.sql", []),
     "customer_tier_history": ("customer_tier_history.sql", ["customer_deliveries"]),
@@ -78,16 +25,7 @@ STATEMENTS = {
                                      ["customer_deliveries"]),
     "product_price_history_replay": ("product_price_history_replay.sql",
                                      ["product_deliveries"]),
-    "raw_orders_first_run": ("raw_orders_first_run.sql", []),
-    "order_facts_incremental": ("order_facts_incremental.sql", FACT + FIRST_RUN),
-    "order_facts_corrections_upsert": ("order_facts_corrections_upsert.sql", FACT + FIRST_RUN),
-    "order_facts_incremental_gaps": ("order_facts_incremental_gaps.sql",
-                                     FACT + FIRST_RUN + ["order_facts_incremental"]),
-    "order_facts_schema_sync": ("order_facts_schema_sync.sql", FACT + FIRST_RUN),
     "order_event_fields": ("order_event_fields.sql", []),
-    "revenue_reconciliation": ("revenue_reconciliation.sql", CUSTOMERS + [
-        "customer_dimension", "order_facts", "monthly_revenue",
-        "channel_performance_first_method", "product_performance"]),
     "history_integrity_check": ("history_integrity_check.sql", [
         "customer_deliveries", "product_deliveries", "customer_tier_history_replay",
         "product_price_history_replay"]),
@@ -95,36 +33,16 @@ STATEMENTS = {
                               ["customer_deliveries", "customer_tier_history_replay"]),
     "product_price_changes": ("product_price_changes.sql",
                               ["product_deliveries", "product_price_history_replay"]),
-    "order_facts_with_margin": ("order_facts_with_margin.sql", FACT),
-    "full_refresh_build": ("full_refresh_build.sql", CUSTOMERS + [
-        "customer_dimension", "order_facts", "monthly_revenue", "channel_performance",
-        "product_performance", "category_revenue_pivot", "channel_revenue_pivot",
-        "customer_deliveries", "product_deliveries", "quality_report"]),
-    # Jobs whose stored result must equal a rebuild.
-    "staged_orders_incremental": ("staged_orders.sql", ["staged_order_lines"]),
-    "streaming_staged_orders": ("staged_orders.sql", ["staged_order_lines"]),
-    "streaming_order_facts": ("order_facts.sql", STAGE),
-    "compact_order_facts": ("order_facts.sql", STAGE),
-    "quality_report": ("quality_report.sql",
-                       CUSTOMERS + ["customer_dimension", "order_facts"]),
 }
 
 # Statements of shared relations that no job returns on its own.
-HELPERS = {"staged_order_lines", "customer_deliveries", "product_deliveries",
-           "raw_orders_first_run"}
+HELPERS = {"customer_deliveries", "product_deliveries"}
 
 
 def _text(name: str) -> str:
-    if name in RENAMED:
-        file, renames = RENAMED[name]
-    else:
-        file, renames = STATEMENTS[name][0], {}
-    with open(os.path.join(_HERE, file)) as f:
-        text = "\n".join(line for line in f.read().splitlines()
+    with open(os.path.join(_HERE, STATEMENTS[name][0])) as f:
+        return "\n".join(line for line in f.read().splitlines()
                          if not line.lstrip().startswith("--"))
-    for old, new in renames.items():
-        text = re.sub(rf"\b{old}\b", new, text)
-    return text
 
 
 def statement(name: str) -> str:

@@ -119,14 +119,21 @@ def test_distributed_rank_equals_window_rank_on_a_dominant_group(spark):
                                                                   key=repr)
 
 
-def test_generic_leader_operators(spark):
-    from ordermart.operators.ranking import leader_per_group, most_frequent_per_group
-    df = spark.createDataFrame([("m", "a", 5), ("m", "b", 5), ("m", None, 9), ("n", "c", None)],
-                               "k string, label string, v long")
-    assert {r.k: r.top for r in leader_per_group(df, ["k"], "label", "v", "top").collect()} == \
-        {"m": None, "n": "c"}
-    ties = most_frequent_per_group(df.where("label is not null"), ["k"], "label", "v", "top")
-    assert sorted((r.k, r.top) for r in ties.collect() if r.k == "m") == [("m", "a"), ("m", "b")]
+def test_distributed_rank_of_many_rows_in_many_partitions(spark):
+    from pyspark.sql import Window
+
+    from ordermart.operators.ranking import rank_within_group
+    df = spark.range(400_000).select((F.col("id") % 2).cast("string").alias("g"),
+                                     (F.xxhash64("id") % 90_000).cast("double").alias("v"), "id")
+    want = df.withColumn("w", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
+    for partitions in (8, 50):
+        got = rank_within_group(df, ["g"], "v", "r", partitions=partitions)
+        assert got.join(want.select("id", "w"), "id").where("r = w").count() == 400_000
+
+
+def test_gross_revenue_type(spark):
+    out = reports.channel_performance(fact(spark, []), "first")
+    assert dict(out.dtypes)["total_gross_revenue"] == "decimal(33,2)"
 
 
 def test_daily_approximate_counts_within_bounds(spark, medium_tables):

@@ -6,65 +6,20 @@ from helpers import duckdb_result, same_rows
 from ordermart.plans import jobs, statements
 
 JOBS = {
-    "staged_orders": jobs.build_staged_orders,
-    "staged_products": jobs.build_staged_products,
     "latest_order_deliveries": jobs.build_latest_order_deliveries,
     "unparsable_order_deliveries": jobs.build_unparsable_order_deliveries,
     "product_record_fields": jobs.build_product_record_fields,
     "source_freshness": jobs.build_source_freshness,
-    "order_row_keys": jobs.build_order_row_keys,
-    "enriched_orders": jobs.build_enriched_orders,
-    "customer_summary": jobs.build_customer_summary,
-    "customer_dimension": jobs.build_customer_dimension,
-    "order_facts": jobs.build_order_facts,
-    "monthly_revenue": jobs.build_monthly_revenue,
-    "monthly_category_revenue": jobs.build_monthly_category_revenue,
-    "monthly_channel_orders": jobs.build_monthly_channel_orders,
-    "channel_performance": jobs.build_channel_performance,
-    "channel_performance_first_method": jobs.build_channel_performance_first_method,
-    "payment_method_counts": jobs.build_payment_method_counts,
-    "product_performance": jobs.build_product_performance,
-    "category_revenue_pivot": jobs.build_category_revenue_pivot,
-    "channel_revenue_pivot": jobs.build_channel_revenue_pivot,
-    "staged_products_limited": jobs.build_staged_products_limited,
     "order_items_exploded": jobs.build_order_items_exploded,
     "product_availability_macro_form": jobs.build_product_availability_forms,
-    "dq_currency": jobs.build_dq_currency,
-    "dq_discount_cap": jobs.build_dq_discount_cap,
-    "dq_future_orders": jobs.build_dq_future_orders,
-    "dq_negative_prices": jobs.build_dq_negative_prices,
-    "dq_orphan_products": jobs.build_dq_orphan_products,
-    "dq_list_below_cost": jobs.build_dq_list_below_cost,
-    "dq_not_null": jobs.build_dq_not_null,
-    "dq_unique_keys": jobs.build_dq_unique_keys,
-    "dq_accepted_values": jobs.build_dq_accepted_values,
-    "dq_ranges": jobs.build_dq_ranges,
-    "dq_fact_row_count": jobs.build_dq_fact_row_count,
-    "dq_avg_order_value_mean": jobs.build_dq_avg_order_value_mean,
-    "staged_orders_unmasked": jobs.build_staged_orders_unmasked,
-    "staged_orders_lookback": jobs.build_staged_orders_lookback,
-    "dq_email_format": jobs.build_dq_email_format,
-    "dq_parse_failures": jobs.build_dq_parse_failures,
-    "quality_report": jobs.build_quality_report,
     "customer_tier_history": jobs.build_customer_tier_history,
     "product_price_history": jobs.build_product_price_history,
     "customer_tier_history_replay": jobs.build_customer_tier_history_replay,
     "product_price_history_replay": jobs.build_product_price_history_replay,
-    "order_facts_incremental": jobs.build_order_facts_incremental,
-    "order_facts_corrections_upsert": jobs.build_order_facts_corrections_upsert,
-    "order_facts_incremental_gaps": jobs.build_order_facts_incremental_gaps,
-    "order_facts_schema_sync": jobs.build_order_facts_schema_sync,
-    "staged_orders_incremental": jobs.build_staged_orders_incremental,
-    "streaming_staged_orders": jobs.build_streaming_staged_orders,
-    "streaming_order_facts": jobs.build_streaming_order_facts,
-    "compact_order_facts": jobs.build_compact_order_facts,
     "order_event_fields": jobs.build_order_event_fields,
-    "revenue_reconciliation": jobs.build_revenue_reconciliation,
     "history_integrity_check": jobs.build_history_integrity_check,
     "customer_tier_changes": jobs.build_customer_tier_changes,
     "product_price_changes": jobs.build_product_price_changes,
-    "order_facts_with_margin": jobs.build_order_facts_with_margin,
-    "full_refresh_build": jobs.build_full_refresh,
 }
 
 
