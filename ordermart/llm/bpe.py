@@ -260,11 +260,16 @@ class BytePairCodec:
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stretches of ``values`` one after another, and their n+1 offsets."""
+    """The stretches of ``values`` one after another, and their n+1 offsets.
+    A million stretches at a time, to keep the index arrays small."""
     offsets = np.concatenate([[0], np.cumsum(lengths)])
-    index = np.repeat(starts - offsets[:-1], lengths)
-    index += np.arange(len(index))
-    return values[index], offsets
+    out = np.empty(int(offsets[-1]), values.dtype)
+    for a in range(0, len(starts), 1 << 20):
+        b = min(a + (1 << 20), len(starts))
+        index = np.repeat(starts[a:b] - offsets[a:b], lengths[a:b])
+        index += np.arange(offsets[a], offsets[b])
+        out[offsets[a]:offsets[b]] = values[index]
+    return out, offsets
 
 
 @functools.lru_cache(maxsize=2)

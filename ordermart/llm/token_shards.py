@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm import bpe
+from ordermart.llm.arrays import row_blocks, text_bytes
 from ordermart.llm.store import stored
 
 #: Tokens of a sequence, and sequences of a shard.
@@ -107,7 +108,9 @@ def write_training_order(docs: DataFrame, rank_file: bytes, path: str, name: str
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = bpe.codec(rank_file)
-        for batch in batches:
+        parts = (batch.slice(a, b - a) for batch in batches
+                 for a, b in row_blocks(text_bytes(batch["text"])[1], 16 << 20))
+        for batch in parts:
             ids, offsets = codec.encode_all(batch["text"])
             count = -(-np.diff(offsets) // length)
             row = np.repeat(np.arange(len(count)), np.diff(offsets))
