@@ -19,7 +19,9 @@ def test_core_plans_stay_in_the_jvm(spark, small_tables):
 def test_payload_parsed_once_per_stage(spark, small_tables):
     m = OrderModel(read_tables(spark, small_tables))
     text = plan_text(m.staged_orders)
-    assert text.count("from_json") <= 2
+    # One parse each of the payload, of its list of items, and of an item.
+    assert text.count("from_json(StructField(event_id,") == 1
+    assert text.count("from_json") == 3
 
 
 def test_scans_prune_columns(spark, small_tables):
