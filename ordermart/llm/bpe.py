@@ -22,11 +22,14 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordermart.llm.arrays import row_blocks, text_bytes
+
 #: The pattern published with the rank files; ``pre_tokens`` cuts as it does.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-#: Pre-tokens a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Pre-tokens a worker remembers before it starts afresh, bytes of text cut at
+#: once, and list positions whose pairs are looked up at once.
+REMEMBERED, BLOCK, RATED = 300_000, 8 << 20, 1 << 18
 
 OTHER, SPACE, LETTER, NUMBER = range(4)
 
@@ -125,12 +128,12 @@ class BytePairCodec:
         if size > 64 ** 3:
             raise ValueError("ranks of 262144 and more are not supported")
         self.size = size
-        self.byte_ids = np.array([self.ranks[bytes([i])] for i in range(256)], np.int64)
+        self.byte_ids = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         pairs = sorted((self.ranks[t[:k]] * size + self.ranks[t[k:]], r)
                        for t, r in self.ranks.items() for k in range(1, len(t))
                        if t[:k] in self.ranks and t[k:] in self.ranks)
         self.pairs = np.array([p for p, _ in pairs] + [1 << 62], np.int64)
-        self.merged = np.array([r for _, r in pairs] + [-1], np.int64)
+        self.merged = np.array([r for _, r in pairs] + [-1], np.int32)
         tokens = [b""] * size
         for token, rank in self.ranks.items():
             tokens[rank] = token
@@ -153,17 +156,17 @@ class BytePairCodec:
         length = np.array([len(p) for p in pieces], np.int64)
         offset = np.concatenate([[0], np.cumsum(length)])
         n = int(offset[-1])
-        symbol = np.append(self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)], -1)
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        symbol = np.append(self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)], np.int32(-1))
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         after[offset[1:][length > 0] - 1] = n
         before[offset[:-1][length > 0]] = n
         after[n] = before[n] = n
-        wanted = np.full(n + 1, -1, np.int64)
+        wanted = np.full(n + 1, -1, np.int32)
         queue, again = RankQueue(), []
 
         def rate(at: np.ndarray) -> np.ndarray:
             right = symbol[after[at]]
-            key = symbol[at] * self.size + right
+            key = symbol[at].astype(np.int64) * self.size + right
             k = np.searchsorted(self.pairs, key)
             found = np.where((self.pairs[k] == key) & (right >= 0), self.merged[k], -1)
             wanted[at] = found
@@ -172,7 +175,8 @@ class BytePairCodec:
                 queue.push_all(found[hit], at[hit])
             return found
 
-        rate(np.arange(n))
+        for a in range(0, n, RATED):
+            rate(np.arange(a, min(a + RATED, n), dtype=np.int32))
         while queue.top:
             rank, left = queue.pop()
             left = left[wanted[left] == rank]
@@ -232,6 +236,12 @@ class BytePairCodec:
 
     def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and the n+1 offsets of the texts in them."""
+        blocks = [self.encode_block(texts.slice(a, b - a)) for a, b in row_blocks(text_bytes(texts)[1], BLOCK)]
+        ids = [np.zeros(0, np.int32), *(ids for ids, _ in blocks)]
+        counts = [np.zeros(1, np.int64), *(np.diff(offsets) for _, offsets in blocks)]
+        return np.concatenate(ids), np.cumsum(np.concatenate(counts))
+
+    def encode_block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) > REMEMBERED:
             self.forget()
         known, old, numbers = self.known, len(self.known), []
