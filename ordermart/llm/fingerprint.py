@@ -10,7 +10,6 @@ chance.
 
 from __future__ import annotations
 
-import base64
 import hashlib
 from collections.abc import Iterator
 
@@ -156,12 +155,8 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.mean([np.average(best, weights=w) for best, w in sides]))
 
 
-def fingerprint_text(chain: np.ndarray) -> str:
-    return base64.b64encode(chain.tobytes()).decode("ascii")
-
-
-SUMMARY = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()),
-                     ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()),
+SUMMARY = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.binary()),
+                     ("fingerprint", pa.binary()), ("edited_fingerprint", pa.binary()),
                      ("near_edited", pa.float64()), ("near_next", pa.float64()),
                      ("part", pa.int32()), ("place", pa.string()), ("text", pa.string())])
 
@@ -174,8 +169,8 @@ def compare_rows(ids: list, texts: list[str], rarity: np.ndarray) -> list[dict]:
         k = len(own) // 4
         edited.append(own[:len(own) - k] + after[:k])
     others = digests(pa.array(edited, pa.string()), rarity)
-    return [{"doc_id": i, "n_chars": len(t), "edited_sha256": hashlib.sha256(e.encode()).hexdigest(),
-             "fingerprint": fingerprint_text(a), "edited_fingerprint": fingerprint_text(c),
+    return [{"doc_id": i, "n_chars": len(t), "edited_sha256": hashlib.sha256(e.encode()).digest(),
+             "fingerprint": a.tobytes(), "edited_fingerprint": c.tobytes(),
              "near_edited": likeness(a, c), "near_next": likeness(a, b)}
             for i, t, e, a, b, c in zip(ids, texts, edited, chains, chains[1:], others)]
 
@@ -217,7 +212,7 @@ def compare_with_next(docs: DataFrame, name: str, text: str = "text", key: str =
                     for row in compare_rows([r["id"], None], [r["text"], r["after"]], rarity)]
             yield pa.RecordBatch.from_pylist(rows, schema=SUMMARY)
 
-    types = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    types = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
              "near_edited double, near_next double, part int, place string, text string")
     ordered = (docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text")))
@@ -228,4 +223,7 @@ def compare_with_next(docs: DataFrame, name: str, text: str = "text", key: str =
     heads = walked.where("place = 'head'").select(F.col("part").alias("next"), F.col("text").alias("after"))
     ends = (walked.where("place = 'tail'").select("part", F.col("doc_id").alias("id"), "text")
             .join(following, "part").join(heads, "next").select("id", "text", "after"))
-    return walked.where("place is null").unionByName(ends.mapInArrow(join_ends, types)).drop("part", "place", "text")
+    compared = walked.where("place is null").unionByName(ends.mapInArrow(join_ends, types))
+    return compared.select("doc_id", "n_chars", F.lower(F.hex("edited_sha256")).alias("edited_sha256"),
+                           F.base64("fingerprint").alias("fingerprint"),
+                           F.base64("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next")
