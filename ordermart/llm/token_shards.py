@@ -11,10 +11,14 @@ permutation tells which sequence a slot holds.
 
 from __future__ import annotations
 
+import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +29,8 @@ from ordermart.llm.store import stored
 #: Tokens of a sequence, and sequences of a shard.
 SEQUENCE, SHARD = 512, 1 << 15
 ROUNDS = 6
+#: Runs that the tokenizer library is slow on.
+LONG_RUN = re.compile(r"\S{2000}|\s{500}")
 
 
 def round_value(half: np.ndarray, key: int, step: int) -> np.ndarray:
@@ -59,26 +65,52 @@ def slot_column(number: str | Column, n: int, key: int) -> Column:
     return slot(number)
 
 
-def number_sequences(docs: DataFrame, rank_file: bytes, name: str, text: str, key: str,
-                     length: int) -> DataFrame:
-    """doc, version (a hash of the text), copy, n_tokens and first_sequence of
-    every document with tokens.  Offsets are summed over cells of hashed ids,
-    so no task orders all documents."""
-    sizes = stored(docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"),
-                               F.size(bpe.encode_column(text, rank_file)).alias("n_tokens"))
-                   .where("n_tokens > 0"), name)
-    cells = int(sizes.count() // 2000) + 1
-    sizes = (sizes.withColumn("sequences", F.ceil(F.col("n_tokens") / length))
-             .withColumn("cell", F.pmod(F.xxhash64("doc", "version"), F.lit(cells))))
-    before = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stored(sizes.groupBy("cell").agg(F.sum("sequences").alias("n"))
-                     .withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0))), name)
-    own = Window.partitionBy("cell").orderBy("doc", "version")
-    inner = F.coalesce(F.sum("sequences").over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    copy = F.row_number().over(Window.partitionBy("cell", "doc", "version").orderBy("n_tokens"))
-    return stored(sizes.withColumn("inner", inner).withColumn("copy", copy).join(offsets.select("cell", "offset"), "cell")
-                  .select("doc", "version", "copy", "n_tokens", "sequences",
-                          (F.col("offset") + F.col("inner")).alias("first_sequence")), name)
+def encode_texts(texts: pa.Array, rank_file: bytes) -> list[np.ndarray]:
+    """Ids of all texts.  The tokenizer library is fastest, but not on very
+    long runs without or of nothing but white space; such texts go to the
+    encoder that no run slows."""
+    fast, found = library_encoder(rank_file), []
+    for text in texts.to_pylist():
+        if text and LONG_RUN.search(text):
+            found.append(np.array(bpe.codec(rank_file).encode(text), np.uint16))
+        else:
+            found.append(np.array(fast.encode_ordinary(text or ""), np.uint16))
+    return found
+
+
+@functools.lru_cache(maxsize=2)
+def library_encoder(rank_file: bytes) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.codec(rank_file).ranks,
+                             special_tokens={})
+
+
+def encoded_once(docs: DataFrame, rank_file: bytes, name: str, text: str, key: str, length: int) -> DataFrame:
+    """doc, ids (16-bit, as bytes), n_tokens and first_sequence of every row
+    with tokens, stored.  Each task numbers its own sequences; the tasks'
+    totals, one small row each, then give every task its offset."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, number = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for a, b in row_blocks(text_bytes(batch["text"])[1], 4 << 20):
+                ids = encode_texts(batch["text"].slice(a, b - a), rank_file)
+                size = np.array([len(i) for i in ids], np.int64)
+                count = -(-size // length)
+                first = number + np.cumsum(count) - count
+                number += int(count.sum())
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc"].slice(a, b - a), pa.array([i.tobytes() for i in ids], pa.binary()), pa.array(size),
+                     pa.array(count), pa.array(first), pa.array(np.full(b - a, part), pa.int32())],
+                    names=["doc", "ids", "n_tokens", "sequences", "first", "part"])
+
+    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    doc_type = texts.schema["doc"].dataType.simpleString()
+    encoded = stored(texts.mapInArrow(encode, f"doc {doc_type}, ids binary, n_tokens long, sequences long, "
+                                              "first long, part int").where("n_tokens > 0"), name)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored(encoded.groupBy("part").agg(F.sum("sequences").alias("n"))
+                     .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")), name)
+    return encoded.join(offsets, "part").withColumn("first_sequence", F.col("first") + F.col("offset"))
 
 
 def write_training_order(docs: DataFrame, rank_file: bytes, path: str, name: str, text: str = "text",
@@ -92,12 +124,14 @@ def write_training_order(docs: DataFrame, rank_file: bytes, path: str, name: str
     vocabulary) fills up a document's last sequence and ends every record.
     Shards hold equal ranges of slots, in the order of their files' names.
     Texts without tokens have no sequence; rows that repeat an id and a text
-    have one set of sequences each.
+    have one set of sequences each.  Sequences are numbered in the order in
+    which the tasks read the table, so the same files read with the same
+    settings give the same order.
     """
     end = bpe.codec(rank_file).size
     if end >= 1 << 16:
         raise ValueError("the vocabulary does not fit 16-bit ids")
-    numbered = number_sequences(docs, rank_file, name, text, key, length)
+    numbered = encoded_once(docs, rank_file, name, text, key, length)
     total = int(numbered.agg(F.sum("sequences")).head()[0] or 0)
     index = (numbered.withColumn("sequence", F.explode(F.sequence(F.lit(0), (F.col("sequences") - 1).cast("int"))))
              .withColumn("slot", slot_column(F.col("first_sequence") + F.col("sequence"), max(total, 1), seed))
@@ -107,27 +141,23 @@ def write_training_order(docs: DataFrame, rank_file: bytes, path: str, name: str
                      (F.col("slot") % shard * (2 * (length + 1))).alias("byte_offset")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = bpe.codec(rank_file)
         parts = (batch.slice(a, b - a) for batch in batches
-                 for a, b in row_blocks(text_bytes(batch["text"])[1], 16 << 20))
+                 for a, b in row_blocks(text_bytes(batch["ids"])[1], 8 << 20))
         for batch in parts:
-            ids, offsets = codec.encode_all(batch["text"])
+            data, offsets = text_bytes(batch["ids"])
+            ids, offsets = np.frombuffer(data.tobytes(), np.uint16), offsets // 2
             count = -(-np.diff(offsets) // length)
+            first = np.cumsum(count) - count
             row = np.repeat(np.arange(len(count)), np.diff(offsets))
             filled = np.full(int(count.sum()) * length, end, np.uint16)
-            filled[(np.cumsum(count) - count)[row] * length + np.arange(len(ids)) - offsets[row]] = ids
+            filled[first[row] * length + np.arange(len(ids)) - offsets[row]] = ids
             owner = np.repeat(np.arange(len(count)), count)
-            number = batch["first_sequence"].to_numpy()[owner] + np.arange(len(owner)) - (np.cumsum(count) - count)[owner]
+            number = batch["first_sequence"].to_numpy()[owner] + np.arange(len(owner)) - first[owner]
             records = pa.Array.from_buffers(pa.binary(), len(owner), [
                 None, pa.py_buffer((np.arange(len(owner) + 1) * 2 * length).astype(np.int32)), pa.py_buffer(filled)])
             yield pa.RecordBatch.from_arrays([pa.array(permute(number, total, seed)), records], names=["slot", "record"])
 
-    texts = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-    copies = texts.withColumn("copy", F.row_number().over(Window.partitionBy("doc", "version").orderBy("version")))
-    placed = copies.join(numbered.withColumnRenamed("doc", "id").withColumnRenamed("version", "v")
-                         .withColumnRenamed("copy", "c"), F.col("doc").eqNullSafe(F.col("id"))
-                         & (F.col("version") == F.col("v")) & (F.col("copy") == F.col("c")))
-    records = placed.select("text", "first_sequence").mapInArrow(cut, "slot long, record binary")
+    records = numbered.select("ids", "first_sequence").mapInArrow(cut, "slot long, record binary")
     (records.repartitionById(max(1, -(-total // shard)), F.expr(f"slot div {shard}").cast("int"))
      .sortWithinPartitions("slot").select(F.col("record").cast("string").alias("value"))
      .write.option("lineSep", end.to_bytes(2, "little").decode("latin-1"))
