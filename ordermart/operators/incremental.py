@@ -6,8 +6,9 @@ partitions that hold a replaced key or receive a new row are rewritten: the
 new content of those partitions is written completely to a scratch folder
 first and then swapped in by Spark's dynamic partition overwrite.  A touched
 partition left with no rows is emptied by a static partition overwrite with
-no input.  Merges are single-writer and not atomic across partitions; a
-stopped merge is finished by running it again, since a merge is idempotent.
+no input.  Merges are single-writer and not atomic across partitions; a merge
+stopped while swapping is finished from the scratch folder, which holds all
+that the table may have lost.
 """
 
 from __future__ import annotations
@@ -28,6 +29,11 @@ from ordermart.sources.writers import (delete_own_path, null_safe_in, read_table
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def table_exists(spark: SparkSession, location: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
@@ -82,71 +88,92 @@ def sync_schema(current: DataFrame, target_columns: Sequence[str],
     return current.select(*cols)
 
 
-def _empty_partitions(spark: SparkSession, location: str, schema: T.StructType,
-                      partition_col: str, values: Sequence) -> None:
+def _empty_partitions(spark: SparkSession, location: str, partition_col: str,
+                      values: Sequence) -> None:
     """Remove the rows of the given partitions with static overwrites of no
     rows, through a temporary view of the table's folder (no catalog entry)."""
     name = f"__merge_target_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE TEMPORARY VIEW {name} USING parquet OPTIONS (path '{location}')")
     try:
         data_cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                              for f in schema.fields if f.name != partition_col)
+                              for f in spark.table(name).schema.fields if f.name != partition_col)
         for v in values:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = '{v}') "
+            spec = "NULL" if v is None else f"'{v.isoformat() if isinstance(v, dt.date) else v}'"
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = {spec}) "
                       f"SELECT {data_cols} FROM range(1) WHERE false")
     finally:
         spark.catalog.dropTempView(name)
 
 
+def _stage_merge(spark: SparkSession, location: str, work: str, batch: DataFrame, keys: DataFrame,
+                 key: str, partition_col: str, null_safe: bool,
+                 partition_type: T.DataType) -> None:
+    """Write the new content of all partitions that the merge touches under
+    ``work``: their values to ``touched``, then their rows to ``partitions``,
+    or to ``whole`` if every file has to change."""
+    types = {f.name: f.dataType for f in batch.schema.fields}
+    stored = read_stored(spark, location, [partition_col], {partition_col: partition_type})
+    stored_types = {f.name: f.dataType for f in stored.schema.fields}
+    whole = any(types.get(c) != t for c, t in stored_types.items())
+
+    key_set = keys.select(F.col(key).alias(f"__key_{key}")).distinct()
+    hit = stored.join(key_set, _key_match(stored, key_set, key, null_safe), "left_semi")
+    (hit.select(partition_col).unionByName(batch.select(partition_col)).distinct()
+     .write.mode("overwrite").parquet(f"{work}/touched"))
+    touched = _touched(spark, work)
+    if not touched and set(types) - set(stored_types):
+        # Nothing to merge, yet the table gains a column: one partition,
+        # written again, carries it.
+        stored.select(partition_col).limit(1).write.mode("overwrite").parquet(f"{work}/touched")
+        touched = _touched(spark, work)
+    scope = stored if whole else stored.where(null_safe_in(partition_col, touched))
+    kept = scope.join(key_set, _key_match(scope, key_set, key, null_safe), "left_anti")
+    write_partitioned(sync_schema(kept, batch.columns, types).unionByName(batch),
+                      f"{work}/{'whole' if whole else 'partitions'}", [partition_col])
+
+
+def _touched(spark: SparkSession, work: str) -> list:
+    return [r[0] for r in spark.read.parquet(f"{work}/touched").collect()]
+
+
+def _swap_in(spark: SparkSession, location: str, work: str, schema: T.StructType,
+             partition_col: str) -> None:
+    """Put staged content into the table.  This reads nothing from the table,
+    so it can be repeated after a stop at any point."""
+    if path_exists(spark, f"{work}/whole/_SUCCESS"):
+        write_partitioned(read_table(spark, f"{work}/whole", schema, schema.names), location,
+                          [partition_col])
+        return
+    staged = read_table(spark, f"{work}/partitions", schema, schema.names)
+    written = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    write_partitioned(staged, location, [partition_col], dynamic=True)
+    emptied = [v for v in _touched(spark, work) if v not in written]
+    if emptied:
+        _empty_partitions(spark, location, partition_col, emptied)
+
+
 def replace_key_groups(spark: SparkSession, location: str, batch: DataFrame, keys: DataFrame,
                        key: str, partition_col: str, null_safe: bool = False,
-                       partition_type: T.DataType = T.DateType()) -> None:
+                       partition_type: T.DataType = T.DateType(), work: str | None = None) -> None:
     """Merge ``batch`` into the partitioned table at ``location``.
 
     Stored rows whose ``key`` appears in ``keys`` are removed and ``batch`` is
     inserted; nothing else changes.  Columns the batch adds are NULL on rows
     it does not replace; columns it lacks or retypes trigger a full rewrite.
     With ``null_safe`` a NULL key is one key like any other.
-    """
-    batch_cols = batch.columns
-    batch_types = {f.name: f.dataType for f in batch.schema.fields}
-    if not table_exists(spark, location):
-        write_partitioned(batch, location, [partition_col])
-        return
-    stored = read_stored(spark, location, [partition_col], {partition_col: partition_type})
-    stored_types = {f.name: f.dataType for f in stored.schema.fields}
-    dropped = [c for c in stored.columns if c not in batch_types]
-    retyped = [c for c in batch_cols if c in stored_types and stored_types[c] != batch_types[c]]
 
-    key_set = keys.select(F.col(key).alias(f"__key_{key}")).distinct()
-    hit = stored.join(key_set, _key_match(stored, key_set, key, null_safe), "left_semi")
-    touched = [r[0] for r in hit.select(partition_col)
-               .unionByName(batch.select(partition_col)).distinct().collect()]
-    full_rewrite = bool(dropped or retyped)
-    scope = stored if full_rewrite else stored.where(null_safe_in(partition_col, touched))
-    kept = scope.join(key_set, _key_match(scope, key_set, key, null_safe), "left_anti")
-    content = sync_schema(kept, batch_cols, batch_types).unionByName(batch)
-
-    scratch = new_run_dir(spark, "merge")
-    write_partitioned(content, scratch, [partition_col])
-    staged = read_table(spark, scratch, content.schema, batch_cols)
-    written = {r[0] for r in staged.select(partition_col).distinct().collect()}
-    emptied = [v for v in touched if v not in written]
-    if full_rewrite or None in emptied:
-        # The NULL partition cannot be named in a static overwrite, and a
-        # schema change has to reach every file: rewrite the whole table.
-        if not full_rewrite:
-            rest = stored.where(~null_safe_in(partition_col, touched))
-            whole = sync_schema(rest, batch_cols, batch_types).unionByName(staged)
-            scratch2 = new_run_dir(spark, "merge-full")
-            write_partitioned(whole, scratch2, [partition_col])
-            delete_own_path(spark, scratch)
-            scratch = scratch2
-        write_partitioned(read_table(spark, scratch, content.schema, batch_cols), location,
-                          [partition_col])
-    else:
-        write_partitioned(staged, location, [partition_col], dynamic=True)
-        if emptied:
-            _empty_partitions(spark, location, content.schema, partition_col,
-                              [v.isoformat() if isinstance(v, dt.date) else v for v in emptied])
-    delete_own_path(spark, scratch)
+    New content is written completely under ``work`` before the table is
+    changed.  A merge that was stopped while changing the table is finished by
+    calling this again with the same ``work``; without one, the folder is the
+    merge's own and is removed at the end.
+    """
+    folder = work or new_run_dir(spark, "merge")
+    if not any(path_exists(spark, f"{folder}/{part}/_SUCCESS") for part in ("whole", "partitions")):
+        if not table_exists(spark, location):
+            write_partitioned(batch, location, [partition_col])
+            return
+        _stage_merge(spark, location, folder, batch, keys, key, partition_col, null_safe,
+                     partition_type)
+    _swap_in(spark, location, folder, batch.schema, partition_col)
+    if work is None:
+        delete_own_path(spark, folder)

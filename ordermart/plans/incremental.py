@@ -12,13 +12,16 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.functions.pricing import money_sum
 from ordermart.operators.history import append_versions
-from ordermart.operators.incremental import (high_water_mark, new_since, read_stored,
-                                             replace_key_groups, table_exists)
+from ordermart.operators.incremental import (high_water_mark, new_since, path_exists,
+                                             read_stored, replace_key_groups, table_exists)
+from ordermart.operators.joins import anti_join
 from ordermart.plans import snapshots, staging
-from ordermart.sources.writers import read_table, write_table
+from ordermart.sources.writers import delete_own_path, read_table, write_table
 
 PARTITION = "order_date"
 
@@ -29,11 +32,6 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
-
-
 def _batches(spark: SparkSession, log: str) -> list[int]:
     root, fs = _fs(spark, log)
     if not fs.exists(root):
@@ -45,32 +43,37 @@ def _batches(spark: SparkSession, log: str) -> list[int]:
 
 def logged_merge(spark: SparkSession, location: str,
                  compute: Callable[[], tuple[DataFrame, DataFrame]],
-                 apply: Callable[[DataFrame, DataFrame], None]) -> None:
+                 apply: Callable[[DataFrame, DataFrame, str], None]) -> None:
     """Run a merge through a batch log next to the table.
 
     The batch (its rows and the keys it replaces) is first stored completely
-    as ``<location>_batches/batch=<n>``; only then is it applied, and the
-    batch is marked merged afterwards.  A run that finds the newest batch
-    stored but not marked applies that batch again (merges are idempotent)
-    instead of computing a new one, so a stop at any point neither loses nor
-    double-applies a batch, even though applying it moves the table's marks.
+    as ``<location>_batches/batch=<n>``; only then is it applied, with a folder
+    there for the new content of the table, and marked merged afterwards.  A
+    run that finds the newest batch stored but not marked first finishes that
+    one, so a stop at any point neither loses nor double-applies a batch, even
+    though applying it moves the table's marks.  The data of a batch are
+    removed by the run that stored and merged them.
     """
     log = f"{location.rstrip('/')}_batches"
+
+    def finish(folder: str) -> None:
+        apply(read_table(spark, f"{folder}/rows"), read_table(spark, f"{folder}/keys"),
+              f"{folder}/merge")
+        marker, fs = _fs(spark, f"{folder}/_MERGED")
+        fs.create(marker, True).close()
+
     done = _batches(spark, log)
-    n = done[-1] if done else 0
-    folder = f"{log}/batch={n}"
-    stored = n > 0 and _exists(spark, f"{folder}/rows/_SUCCESS") and _exists(
-        spark, f"{folder}/keys/_SUCCESS")
-    if not (stored and not _exists(spark, f"{folder}/_MERGED")):
-        if stored or n == 0:
-            n += 1
-            folder = f"{log}/batch={n}"
-        rows, keys = compute()
-        write_table(rows, f"{folder}/rows")
-        write_table(keys, f"{folder}/keys")
-    apply(read_table(spark, f"{folder}/rows"), read_table(spark, f"{folder}/keys"))
-    marker, fs = _fs(spark, f"{folder}/_MERGED")
-    fs.create(marker, True).close()
+    newest = f"{log}/batch={done[-1]}" if done else None
+    if newest and path_exists(spark, f"{newest}/keys/_SUCCESS") and not path_exists(
+            spark, f"{newest}/_MERGED"):
+        finish(newest)
+    folder = f"{log}/batch={done[-1] + 1 if done else 1}"
+    rows, keys = compute()
+    write_table(rows, f"{folder}/rows")
+    write_table(keys, f"{folder}/keys")
+    finish(folder)
+    for part in ("rows", "keys", "merge"):
+        delete_own_path(spark, f"{folder}/{part}")
 
 
 def merge_staged_orders(spark: SparkSession, location: str, raw_orders: DataFrame,
@@ -90,8 +93,9 @@ def merge_staged_orders(spark: SparkSession, location: str, raw_orders: DataFram
         return (staging.stage_order_lines(staging.keep_real_events(latest), mask_pii),
                 latest.select("event_id"))
 
-    def apply(lines: DataFrame, keys: DataFrame) -> None:
-        replace_key_groups(spark, location, lines, keys, "event_id", PARTITION, null_safe=True)
+    def apply(lines: DataFrame, keys: DataFrame, work: str) -> None:
+        replace_key_groups(spark, location, lines, keys, "event_id", PARTITION, null_safe=True,
+                           work=work)
 
     logged_merge(spark, location, compute, apply)
 
@@ -113,10 +117,38 @@ def merge_order_facts(spark: SparkSession, location: str, fact: DataFrame,
             batch = new_since(fact, PARTITION, mark)
         return batch, batch.select("order_line_key").distinct()
 
-    def apply(lines: DataFrame, keys: DataFrame) -> None:
-        replace_key_groups(spark, location, lines, keys, "order_line_key", PARTITION)
+    def apply(lines: DataFrame, keys: DataFrame, work: str) -> None:
+        replace_key_groups(spark, location, lines, keys, "order_line_key", PARTITION, work=work)
+
+    logged_merge(spark, location, compute, apply)
+
+
+def backfill_order_facts(spark: SparkSession, location: str, fact: DataFrame) -> DataFrame:
+    """Add the lines of ``fact`` whose key the stored fact lacks, such as those
+    that a run's date mark skipped; no stored line changes.  Returns one row
+    per order date that gained lines.  A second run adds nothing, and a
+    stopped one is finished first by the next."""
+    report: list[DataFrame] = []
+
+    def compute() -> tuple[DataFrame, DataFrame]:
+        stored = read_stored_lines(spark, location, fact.columns)
+        missing = anti_join(fact, stored, "order_line_key", "order_line_key").checkpoint()
+        moved = missing.groupBy(PARTITION).agg(
+            F.count("*").alias("lines_moved"), F.count_distinct("order_id").alias("orders_moved"),
+            money_sum("net_amount").alias("net_amount_moved"))
+        before = stored.groupBy(F.col(PARTITION).alias("__date")).agg(F.count("*").alias("n"))
+        joined = moved.join(before, moved[PARTITION].eqNullSafe(before["__date"]), "left")
+        report.append(joined.withColumn("lines_before", F.coalesce("n", F.lit(0))).select(
+            PARTITION, "lines_before", "lines_moved",
+            (F.col("lines_before") + F.col("lines_moved")).alias("lines_after"),
+            "orders_moved", "net_amount_moved").checkpoint())
+        return missing, missing.select("order_line_key").distinct()
+
+    def apply(lines: DataFrame, keys: DataFrame, work: str) -> None:
+        replace_key_groups(spark, location, lines, keys, "order_line_key", PARTITION, work=work)
 
     logged_merge(spark, location, compute, apply)
+    return report[0]
 
 
 def read_stored_lines(spark: SparkSession, location: str, columns: list[str]) -> DataFrame:
@@ -132,7 +164,7 @@ def _history_runs(spark: SparkSession, location: str) -> list[tuple[int, str]]:
     out = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("run=") and _exists(
+        if st.isDirectory() and name.startswith("run=") and path_exists(
                 spark, f"{st.getPath().toString()}/_SUCCESS"):
             out.append((int(name.removeprefix("run=")), st.getPath().toString()))
     return sorted(out)

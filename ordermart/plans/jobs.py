@@ -320,16 +320,20 @@ def build_staged_orders_incremental(spark: SparkSession, tables_dir: str) -> Dat
     return incremental.read_stored_lines(spark, location, schemas.STAGED_ORDER_COLUMNS)
 
 
-def _fact_after_two_runs(spark: SparkSession, tables_dir: str, use_mark: bool,
-                         margin_second: bool = False) -> DataFrame:
-    m = _model(spark, tables_dir)
+def _store_two_runs(spark: SparkSession, m: OrderModel, use_mark: bool,
+                    margin_second: bool = False) -> str:
+    """Location of a fact stored by a first run and merged with a second."""
     location = new_run_dir(spark, "order_facts")
     first = OrderModel(_first_run(m.tables))
     write_partitioned(first.order_facts, location, ["order_date"])
     full = OrderModel(m.tables, show_margin=margin_second).order_facts
     incremental.merge_order_facts(spark, location, full, use_mark=use_mark)
-    columns = schemas.ORDER_FACT_COLUMNS + ([schemas.EFFECTIVE_MARGIN] if margin_second else [])
-    return incremental.read_stored_lines(spark, location, columns)
+    return location
+
+
+def _fact_after_two_runs(spark: SparkSession, tables_dir: str, use_mark: bool) -> DataFrame:
+    location = _store_two_runs(spark, _model(spark, tables_dir), use_mark)
+    return incremental.read_stored_lines(spark, location, schemas.ORDER_FACT_COLUMNS)
 
 
 def build_order_facts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,8 +347,22 @@ def build_order_facts_corrections_upsert(spark: SparkSession, tables_dir: str) -
 
 
 def build_order_facts_schema_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact after a first run without and a second, marked run with the margin column."""
-    return _fact_after_two_runs(spark, tables_dir, use_mark=True, margin_second=True)
+    """Fact after a first run without and a second, marked run with the margin
+    column.  A third run without it then drops the column from the table."""
+    m = _model(spark, tables_dir)
+    location = _store_two_runs(spark, m, use_mark=True, margin_second=True)
+    with_margin = _stored(spark, incremental.read_stored_lines(
+        spark, location, schemas.ORDER_FACT_COLUMNS + [schemas.EFFECTIVE_MARGIN]), "order_facts_with_margin")
+    incremental.merge_order_facts(spark, location, m.order_facts)
+    return with_margin
+
+
+def build_late_order_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the lines that the strict date mark skipped back into the stored
+    fact; returns what moved, per order date."""
+    m = _model(spark, tables_dir)
+    location = _store_two_runs(spark, m, use_mark=True)
+    return incremental.backfill_order_facts(spark, location, m.order_facts)
 
 
 def build_order_facts_incremental_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,7 +113,7 @@ def test_merge_stopped_after_storing_its_batch_resumes_with_that_batch(spark, sm
                       ["order_date"])
     original = incremental.merge_staged_orders
 
-    def stop(lines, keys):
+    def stop(lines, keys, work):
         raise RuntimeError("stopped")
 
     # A run that stores its batch and stops before applying it.
@@ -129,14 +129,14 @@ def test_merge_stopped_after_storing_its_batch_resumes_with_that_batch(spark, sm
     finally:
         inc.logged_merge = saved
     assert _batches(spark, loc + "_batches") == [1]
-    # New deliveries would change a recomputed batch; the resumed run must use the stored one.
+    # The next run finishes the stored batch and then takes what is new since.
     incremental.merge_staged_orders(spark, loc, raw)
-    assert _batches(spark, loc + "_batches") == [1]
+    assert _batches(spark, loc + "_batches") == [1, 2]
     cols = schemas.STAGED_ORDER_COLUMNS
     assert rows(incremental.read_stored_lines(spark, loc, cols)) == rows(
         staging.staged_orders(raw).select(*cols))
     incremental.merge_staged_orders(spark, loc, raw)
-    assert _batches(spark, loc + "_batches") == [1, 2]
+    assert _batches(spark, loc + "_batches") == [1, 2, 3]
     assert rows(incremental.read_stored_lines(spark, loc, cols)) == rows(
         staging.staged_orders(raw).select(*cols))
 
@@ -153,3 +153,56 @@ def test_full_rewrite_stays_full_under_a_dynamic_session_default(spark, scratch_
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert stored(spark, loc) == sorted([("a", D1, 1), ("n", D2, 2)], key=repr)
+
+
+def test_merge_stopped_while_changing_the_table_loses_nothing(spark, scratch_dir, monkeypatch):
+    import pytest
+    from ordermart.operators import incremental as merges
+    loc, work = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "work")
+    write_partitioned(spark.createDataFrame([("a", D1, 1), ("b", D1, 2), ("n", None, 1)], SCHEMA),
+                      loc, ["order_date"])
+    batch = spark.createDataFrame([("a", D1, 9), ("n", D2, 2)], SCHEMA)
+
+    def stop(spark_, location, *args):
+        # The worst case of a stopped write: the old files are gone.
+        write_partitioned(spark.createDataFrame([], SCHEMA), location, ["order_date"])
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merges, "_swap_in", stop)
+        with pytest.raises(RuntimeError):
+            replace_key_groups(spark, loc, batch, batch.select("k"), "k", "order_date", work=work)
+    replace_key_groups(spark, loc, batch, batch.select("k"), "k", "order_date", work=work)
+    assert stored(spark, loc) == sorted([("a", D1, 9), ("b", D1, 2), ("n", D2, 2)], key=repr)
+
+
+def test_emptying_the_null_date_touches_no_other_date(spark, scratch_dir):
+    loc = os.path.join(scratch_dir, "t")
+    write_partitioned(spark.createDataFrame([("a", D1, 1), ("n", None, 1)], SCHEMA), loc, ["order_date"])
+    before = os.listdir(os.path.join(loc, "order_date=2024-01-01"))
+    batch = spark.createDataFrame([("n", D2, 2)], SCHEMA)
+    replace_key_groups(spark, loc, batch, batch.select("k"), "k", "order_date")
+    assert stored(spark, loc) == sorted([("a", D1, 1), ("n", D2, 2)], key=repr)
+    assert os.listdir(os.path.join(loc, "order_date=2024-01-01")) == before
+
+
+def test_new_column_appears_without_new_rows(spark, scratch_dir):
+    loc = os.path.join(scratch_dir, "t")
+    write_partitioned(spark.createDataFrame([("a", D1, 1), ("b", D2, 1)], SCHEMA), loc, ["order_date"])
+    wide = spark.createDataFrame([], SCHEMA + ", m double")
+    replace_key_groups(spark, loc, wide, wide.select("k"), "k", "order_date")
+    got = read_table(spark, loc).select("k", "v", "m").collect()
+    assert sorted(map(tuple, got)) == [("a", 1, None), ("b", 1, None)]
+
+
+def test_backfill_closes_the_gaps_of_the_date_mark(spark, small_tables):
+    from ordermart.plans import jobs
+    m = jobs._model(spark, small_tables)
+    location = jobs._store_two_runs(spark, m, use_mark=True)
+    gaps = jobs.build_order_facts_incremental_gaps(spark, small_tables).count()
+    moved = incremental.backfill_order_facts(spark, location, m.order_facts).collect()
+    assert gaps and sum(r.lines_moved for r in moved) == gaps
+    after = {r[0]: r[1] for r in incremental.read_stored_lines(spark, location, ["order_date"])
+             .groupBy("order_date").count().collect()}
+    assert all(after[r.order_date] == r.lines_after for r in moved)
+    assert incremental.backfill_order_facts(spark, location, m.order_facts).count() == 0
