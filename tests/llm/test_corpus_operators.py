@@ -126,6 +126,29 @@ def test_repeated_chunks_stay_at_their_first_place(spark):
     assert ["\n".join(c.content for c in r.c) for r in chunks] == [t or "" for t in texts]
 
 
+def test_repeated_runs_of_short_lines_go_whole(spark):
+    rng = random.Random(10)
+
+    def lines(n, size=18):
+        return [" ".join(words(rng, size)) for _ in range(n)]
+
+    def short_words(n):
+        return " ".join(rng.choices("abcdefgh", k=n))
+
+    passages = [lines(n) for n in range(3, 11)] + [[short_words(20), short_words(28), "", short_words(5)]]
+    around = [[lines(2), lines(3)] for _ in range(2 * len(passages))]
+    texts = ["\n".join([*a, *p, *b]) for p, (a, b) in zip(passages * 2, around)]
+    repeating, short = lines(1, 20) * 9, lines(3, 4)
+    texts += ["\n".join(repeating), "\n".join(short), "\n".join(short), texts[0] + "\n"]
+    out = chunk_dedup.remove_repeated_chunks(documents(spark, texts), "runs").orderBy("doc_id").collect()
+    n = len(passages)
+    assert [r.text for r in out[:n]] == texts[:n]
+    assert [r.text for r in out[n:2 * n]] == ["\n".join([*a, *b]) for a, b in around[n:]]
+    assert [(r.chunks_removed, r.lines_removed) for r in out[n:2 * n]] == [(1, len(p)) for p in passages]
+    assert set(out[2 * n].text.split("\n")) == set(repeating) and 3 <= len(out[2 * n].text.split("\n")) < 9
+    assert out[2 * n + 1].text == texts[2 * n + 1] and [r.text.strip() for r in out[2 * n + 2:]] == ["", ""]
+
+
 def test_archives_round_trip_with_long_payloads(spark):
     rows = [(3, "u", "a" * 1000), (1, None, "b"), (2, "u", "a" * 1000), (4, "u", None), (5, "x\r\ny", ""),
             (6, "u", "\r\n\r\n" + "é" * 700)]
