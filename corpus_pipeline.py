@@ -28,9 +28,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document of which nothing
-    is left goes."""
+    but blank lines is left goes."""
     cleaned = chunk_dedup.remove_repeated_chunks(docs, "pipeline-chunks")
-    return (cleaned.where((F.col("chunks_removed") == 0) | (F.length(F.trim("text")) > 0))
+    return (cleaned.where((F.col("chunks_removed") == 0) | F.col("text").rlike(r"\S"))
             .withColumn("n_chars", F.when(F.col("chunks_removed") > 0, F.length("text").cast("long"))
                         .otherwise(F.col("n_chars"))).select(*docs.columns))
 
