@@ -112,6 +112,16 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert jaccard.near_duplicates(documents(spark, texts).limit(0), "near").count() == 0
 
 
+def test_keys_of_copies_travel_once(spark):
+    rng = np.random.default_rng(11)
+    keys, ids = rng.integers(0, 50, 3000).astype(np.uint64), rng.permutation(3000)
+    distinct, least, links = jaccard.least_links(keys, ids)
+    assert distinct.tolist() == sorted(set(keys.tolist())) and len(links) == 3000 - len(distinct)
+    assert least.tolist() == [ids[keys == k].min() for k in distinct]
+    assert all(keys[ids == a] == keys[ids == b] and b < a for a, b in links)
+    assert [len(x) for x in jaccard.least_links(keys[:0], ids[:0])] == [0, 0, 0]
+
+
 def test_repeated_chunks_stay_at_their_first_place(spark):
     rng = random.Random(5)
     lines = [" ".join(words(rng, 12)) for _ in range(200)]
