@@ -37,12 +37,23 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document of the smallest id of each group of near duplicates
-    (Jaccard similarity of 0.8 or more over five-word shingles).  Of rows that
-    repeat an id one stays; rows without an id are left alone."""
-    groups = jaccard.near_duplicates(docs, "pipeline-near-duplicates", n=5, percent=80)
-    leading = groups.where("doc_id = component_id").select("doc_id").distinct()
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    kept = (docs.where("doc_id is not null").join(leading, "doc_id", "left_semi")
+    (Jaccard similarity of 0.8 or more over five-word shingles).  Rows that
+    repeat an id with another text are documents of their own, with larger
+    ids in this; of those that repeat the text too one stays.  Rows without an
+    id are left alone."""
+    version = F.xxhash64("text")
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id")
+                      .agg(F.min(version).alias("__least"), F.max(version).alias("__most"))
+                      .where("__least != __most").select("doc_id", "__least"), "pipeline-repeated-ids")
+    rows = docs.where("doc_id is not null").withColumn("__row", F.col("doc_id"))
+    if not repeated.isEmpty():
+        own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+        rows = (rows.join(repeated, "doc_id", "left")
+                .withColumn("__row", F.when(F.col("__least") != version, own).otherwise(F.col("doc_id"))))
+    groups = jaccard.near_duplicates(rows, "pipeline-near-duplicates", key="__row", n=5, percent=80)
+    leading = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row")).distinct()
+    nth = F.row_number().over(Window.partitionBy("__row").orderBy(version))
+    kept = (rows.join(leading, "__row", "left_semi")
             .withColumn("__nth", nth).where("__nth = 1").select(*docs.columns))
     return kept.unionByName(docs.where("doc_id is null"))
 

@@ -23,3 +23,12 @@ def test_exact_copies_go_whole(spark):
     for _, stage in corpus_pipeline.STAGES[1:3]:
         docs = stage(spark, docs, "")
     assert sorted((r.doc_id, r.text) for r in docs.collect()) == list(enumerate(texts))
+
+
+def test_unlike_texts_of_one_id_stay(spark):
+    rng = random.Random(2)
+    one, two, three = (prose(rng, 60) for _ in range(3))
+    rows = [(1, one), (1, two), (1, two), (1, one + " more"), (2, three), (3, two), (4, three)]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, documents(spark, rows), "").collect()
+    texts = sorted(r.text.removesuffix(" more") for r in kept)
+    assert texts == sorted([one, two, three]) and {r.doc_id for r in kept if r.text == three} == {2}
