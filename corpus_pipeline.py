@@ -14,16 +14,22 @@ from ordermart.llm.queries import rank_file, read_table
 from ordermart.llm.store import stored
 
 
+#: A text is in another language than its label says if the network is as sure.
+#: On held-out rows with right labels it never contradicts one so surely.
+SURE = 0.9
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no determinable language (no text, no letters) and
-    name the language of those that had none.  If nothing is labelled, there
+    """Drop documents in no determinable language (no text, no letters), name
+    the language of those that had none and correct clearly wrong labels.  If nothing is labelled, there
     is nothing to learn from and all documents with letters stay."""
     net = language.fit_languages(docs)
     if net is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     guessed = docs.withColumn("__guess", language.language_column("text", net))
     return (guessed.where(F.col("__guess.lang") != language.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "__guess.lang")).select(*docs.columns))
+            .withColumn("lang", F.when(F.col("lang").isNull() | (F.col("__guess.score") >= SURE), F.col("__guess.lang"))
+                        .otherwise(F.col("lang"))).select(*docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -32,3 +32,13 @@ def test_unlike_texts_of_one_id_stay(spark):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, documents(spark, rows), "").collect()
     texts = sorted(r.text.removesuffix(" more") for r in kept)
     assert texts == sorted([one, two, three]) and {r.doc_id for r in kept if r.text == three} == {2}
+
+
+def test_clearly_wrong_languages_are_corrected(spark):
+    rng = random.Random(3)
+    kinds = {"aa": "thowerndgi", "bb": "ßüzschäken"}
+    rows = [(i, " ".join("".join(rng.choices(letters, k=6)) for _ in range(40)), lang, "a", 0)
+            for i, (lang, letters) in enumerate(list(kinds.items()) * 60)]
+    wrong = [(i, text, "bb" if i == 0 else None if i == 1 else lang, "a", 0) for i, text, lang, _, _ in rows]
+    out = corpus_pipeline.identify_language(spark, spark.createDataFrame(wrong, DOCS), "").collect()
+    assert {r.doc_id: r.lang for r in out} == {r[0]: r[2] for r in rows}
