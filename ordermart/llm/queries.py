@@ -17,11 +17,13 @@ from ordermart.llm import (
     chunk_dedup,
     compression_quality,
     fingerprint,
+    infill,
     jaccard,
     language,
     mixing,
     token_shards,
     topk,
+    toxicity,
     warc,
 )
 from ordermart.llm.sampling import held_out
@@ -123,3 +125,24 @@ def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token-shards")
     return token_shards.write_training_order(read_table(spark, tables_dir, "documents"), rank_file(),
                                              path, "token-order")
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut and turned round for fill-in-the-middle
+    training, with digests of the output and of the text restored from it."""
+    docs = infill.fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    output, form = F.col("infill.output"), F.col("infill.form")
+    return docs.select(
+        "doc_id", "infill.n", "infill.form", "infill.prefix_chars", "infill.middle_chars",
+        F.sha2(output.cast("binary"), 256).alias("output_sha256"),
+        F.sha2(infill.restore_text(output, form).cast("binary"), 256).alias("restored_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels outside the held-out
+    quarter."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held = held_out("doc_id", 4, 2)
+    model = toxicity.fit_toxicity(docs, labels.where(~held), "toxicity-sample")
+    scored = docs.select("doc_id", held.alias("held_out"), toxicity.toxicity_column("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def held_out(key: str) -> F.Column:
-    """True for the third of the rows kept for evaluation: those whose key, as
-    text, has a CRC-32 with remainder 1 modulo 3.  A NULL key is not held out."""
-    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+def held_out(key: str, parts: int = 3, part: int = 1) -> F.Column:
+    """True for the rows kept for evaluation: those whose key, as text, has a
+    CRC-32 with remainder ``part`` modulo ``parts``.  A NULL key is not held
+    out."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def sample_per_label(df: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
