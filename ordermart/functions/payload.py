@@ -25,7 +25,9 @@ def with_parsed_payload(df: DataFrame, text_col: str, schema: T.StructType,
 def payload_is_valid(text_col: str | Column) -> Column:
     """True when the text is one complete JSON object with nothing after it."""
     col = F.col(text_col) if isinstance(text_col, str) else text_col
-    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    # A list of the text and one more element has two, unless something
+    # follows the object.
+    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit(",0]"))) == 2
     return F.coalesce(F.json_object_keys(col).isNotNull() & alone, F.lit(False))
 
 
@@ -34,6 +36,15 @@ def json_path(text_col: str, path: str) -> Column:
     return F.get_json_object(F.col(text_col), path)
 
 
+def whole_json_path(text_col: str, field: str) -> Column:
+    """Text of a top-level field, NULL when it is missing or the text is not
+    one complete object: as the only element of a list, text after the object
+    makes the list invalid."""
+    text = F.rtrim(F.col(text_col), F.lit(" \t\r\n"))
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    return F.when(F.endswith(text, F.lit("}")), F.get_json_object(listed, f"$[0].{field}"))
+
+
 def parse_items(items_text: Column) -> Column:
     """The items list as an array of structs with string leaves.
 

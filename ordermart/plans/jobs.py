@@ -21,7 +21,8 @@ from ordermart.operators.filters import loaded_before
 from ordermart.operators.history import attribute_changes, integrity_problems
 from ordermart.operators.joins import anti_join
 from ordermart.operators.maintenance import compact_table
-from ordermart.plans import builds, incremental, quality, reports, snapshots, staging
+from ordermart.plans import (as_ordered, builds, customers, incremental, quality, reports,
+                             restatements, snapshots, staging)
 from ordermart.plans.model import OrderModel
 from ordermart.session import ensure_utc
 from ordermart.sources import schemas
@@ -220,6 +221,47 @@ def build_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
         m.product_performance(fact), m.customer_dimension)
 
 
+# Month-end closes that restated revenue is reported for.
+CLOSES = [dt.datetime(2024 + month // 12, month % 12 + 1, 1, tzinfo=dt.timezone.utc)
+          for month in range(7, 20)]
+
+
+def build_order_lines_as_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Placed-order lines with the catalogue record in force at order time."""
+    m = _model(spark, tables_dir)
+    return as_ordered.order_lines_as_ordered(m.staged_orders, m.tables.raw_products)
+
+
+def build_revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue as known at each month-end close, and its changes."""
+    return restatements.revenue_restatements(_model(spark, tables_dir).tables.raw_orders, CLOSES)
+
+
+def build_products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five products most often bought in the same order as each product."""
+    m = _model(spark, tables_dir)
+    checkpoint_root(spark)
+    return customers.products_bought_together(m.staged_orders)
+
+
+def build_customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returning customers and their spending by month of first purchase."""
+    return customers.customer_retention(_model(spark, tables_dir).staged_orders)
+
+
+def build_abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products left in carts and at checkouts and not ordered afterwards."""
+    m = _model(spark, tables_dir)
+    checkpoint_root(spark)
+    return customers.abandoned_carts(m.staged_orders, m.staged_products)
+
+
+def build_monthly_sales_tax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue and sales tax per month, country and currency."""
+    m = _model(spark, tables_dir)
+    return reports.monthly_sales_tax(m.staged_orders, m.tables.countries)
+
+
 # ------------------------------------------------------------------ quality
 
 def build_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import pricing as P
-from ordermart.operators.filters import filter_successful_payments
+from ordermart.operators.filters import filter_placed_orders, filter_successful_payments
 from ordermart.operators.joins import join_categories, join_inventory
 from ordermart.operators.ranking import rank_within_group
 
@@ -106,6 +106,20 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
         F.when(dated, F.col("__top_channel.channel")).alias("top_channel"))
 
 
+def monthly_sales_tax(staged_lines: DataFrame, countries: DataFrame) -> DataFrame:
+    """Net revenue and sales tax of successfully paid orders per month, country
+    and currency.  Amounts are before tax; countries without a rate keep their
+    rows with a NULL tax."""
+    lines = successful_lines_by_month(filter_placed_orders(staged_lines))
+    sums = lines.groupBy(*MONTH_KEYS, "country_code", "currency_code").agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        P.money_sum("net_amount").alias("total_net_revenue"))
+    rates = countries.select(F.col("country_code").alias("__cc"), "tax_rate_pct")
+    tax = F.col("total_net_revenue") * F.col("tax_rate_pct") / F.lit(100)
+    return (sums.join(rates, F.col("country_code") == F.col("__cc"), "left").drop("__cc")
+            .withColumn("tax_amount", tax))
+
+
 def payment_method_counts(fact: DataFrame) -> DataFrame:
     """Lines (not orders) of any payment status per day, channel and method."""
     return fact.groupBy(*DAY_CHANNEL, "payment_method").agg(F.count(F.lit(1)).alias("line_count"))
@@ -120,8 +134,9 @@ def channel_performance(fact: DataFrame, ties: str = "all") -> DataFrame:
     per channel.  ``cancelled_orders`` counts failed payments.
 
     With ``ties="all"`` every tied method gets its own row, repeating the
-    metrics; ``ties="first"`` keeps one row per day and channel, the smallest
-    tied method with NULL last.
+    metrics, and a group without a date or channel has one row and no method;
+    ``ties="first"`` keeps one row per day and channel, the smallest tied
+    method with NULL last.
 
     One pass over the fact: a grouping-sets aggregate reduces lines to one row
     per order and one per payment method of each day and channel; a second
@@ -166,11 +181,15 @@ def channel_performance(fact: DataFrame, ties: str = "all") -> DataFrame:
         *[F.max(F.when(summary, F.col(c))).over(day).alias(c) for c in CHANNEL_METRICS],
         F.max("__lines").over(day).alias("__top"),
     ).where(F.col("__is_method"))
+    order = day.orderBy(F.col("__lines").desc(), F.col("__method").asc_nulls_last())
+    first = F.col("__rn") == 1
+    leaders = filled.withColumn("__rn", F.row_number().over(order))
     if ties == "all":
-        leaders = filled.where(F.col("__lines") == F.col("__top"))
+        complete = F.col("order_date").isNotNull() & F.col("channel").isNotNull()
+        leaders = (leaders.where(first | (complete & (F.col("__lines") == F.col("__top"))))
+                   .withColumn("__method", F.when(complete, F.col("__method"))))
     else:
-        order = day.orderBy(F.col("__lines").desc(), F.col("__method").asc_nulls_last())
-        leaders = filled.withColumn("__rn", F.row_number().over(order)).where(F.col("__rn") == 1)
+        leaders = leaders.where(first)
     net = F.col("__net").cast("double")
     return leaders.select(
         *DAY_CHANNEL, "total_orders", "successful_orders", "cancelled_orders",

@@ -8,6 +8,7 @@ deliveries are reduced to the latest record per product and cleaned.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import cleaning as C
 from ordermart.functions import pricing as P
 from ordermart.functions.payload import (json_path, parse_items, payload_is_valid,
-                                         with_parsed_payload)
+                                         whole_json_path, with_parsed_payload)
 from ordermart.operators.dedup import latest_per_key
 from ordermart.operators.filters import drop_test_events, filter_lookback
 from ordermart.sources import schemas
@@ -28,7 +29,7 @@ DELIVERY_ORDER = ["_loaded_at", "data"]
 def with_event_key(raw_orders: DataFrame) -> DataFrame:
     """Add ``event_id``: the trimmed event id of the payload, NULL when the
     payload has none or is not valid JSON."""
-    return raw_orders.withColumn("event_id", C.trim_id(json_path("data", "$.event_id")))
+    return raw_orders.withColumn("event_id", C.trim_id(whole_json_path("data", "event_id")))
 
 
 def latest_event_deliveries(raw_orders: DataFrame) -> DataFrame:
@@ -80,16 +81,17 @@ SOURCE_TEXT = {
 }
 
 
-def stage_order_lines(kept: DataFrame, mask_pii: bool = True,
-                      with_source_text: bool = False) -> DataFrame:
+def stage_order_lines(kept: DataFrame, mask_pii: bool = True, with_source_text: bool = False,
+                      carry: Sequence[str] = ()) -> DataFrame:
     """Expand kept deliveries (with ``payload``) to cleaned order lines.
 
     An event with missing, empty or unparsable items has no lines; a lone
     item object is one line.  ``with_source_text`` adds ``src_<column>``
-    holding the raw text each parsed column came from.
+    holding the raw text each parsed column came from; ``carry`` columns of
+    ``kept`` come along on every line.
     """
     p = "payload"
-    lines = kept.select("_loaded_at", "event_id",
+    lines = kept.select("_loaded_at", "event_id", *carry,
                         *[F.col(f"{p}.{f}").alias(f)
                           for f in ("event_type", "occurred_at", "customer", "order")],
                         F.explode(parse_items(F.col(f"{p}.order.items"))).alias("item"))
@@ -125,13 +127,14 @@ def stage_order_lines(kept: DataFrame, mask_pii: bool = True,
         F.lower(F.col("order.payment.status")).alias("payment_status"),
         *([F.col(src).alias(f"src_{name}") for name, src in SOURCE_TEXT.items()]
           if with_source_text else []),
+        *carry,
     )
     gross = P.gross_amount("quantity", "unit_price")
     return cleaned.select(
         *schemas.STAGED_ORDER_COLUMNS[:-2],
         gross.alias("gross_amount"),
         P.net_amount(gross, "discount_pct").alias("net_amount"),
-        *([f"src_{name}" for name in SOURCE_TEXT] if with_source_text else []),
+        *([f"src_{name}" for name in SOURCE_TEXT] if with_source_text else []), *carry,
     )
 
 
@@ -199,7 +202,7 @@ def unparsable_order_deliveries(raw_orders: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------------- products
 
 def with_product_key(raw_products: DataFrame) -> DataFrame:
-    return raw_products.withColumn("product_id", C.trim_id(json_path("data", "$.product_id")))
+    return raw_products.withColumn("product_id", C.trim_id(whole_json_path("data", "product_id")))
 
 
 def latest_product_records(raw_products: DataFrame) -> DataFrame:
@@ -234,8 +237,9 @@ def product_record_fields(raw_products: DataFrame) -> DataFrame:
                          *_raw_product_fields(parsed), "_loaded_at")
 
 
-def clean_product_fields(fields: DataFrame) -> DataFrame:
-    """Cast and normalise the text fields of a catalogue record."""
+def clean_product_fields(fields: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Cast and normalise the text fields of a catalogue record; ``carry``
+    columns come along."""
     cleaned = fields.select(
         "product_id",
         F.trim("raw_name").alias("product_name"),
@@ -251,6 +255,7 @@ def clean_product_fields(fields: DataFrame) -> DataFrame:
         C.try_int("raw_qty_on_hand").alias("qty_on_hand"),
         C.try_int("raw_reorder_lvl").alias("reorder_level"),
         C.upper_trim("raw_warehouse").alias("warehouse_code"),
+        *carry,
     )
     return cleaned.select(
         "*",
@@ -266,6 +271,17 @@ def kept_product_fields(raw_products: DataFrame) -> DataFrame:
     return latest.select("product_id", *_raw_product_fields(latest), "_loaded_at")
 
 
+def clean_product_deliveries(raw_products: DataFrame) -> DataFrame:
+    """The clean record of every catalogue delivery with an id, and its
+    ``_loaded_at``; of deliveries of one product at one time, the greater
+    payload text."""
+    keyed = with_product_key(raw_products.select("data", "_loaded_at")).where("product_id is not null")
+    single = keyed.groupBy("product_id", "_loaded_at").agg(F.max("data").alias("data"))
+    parsed = with_parsed_payload(single, "data", schemas.PRODUCT_PAYLOAD)
+    return clean_product_fields(parsed.select("product_id", *_raw_product_fields(parsed), "_loaded_at"),
+                                carry=["_loaded_at"])
+
+
 def staged_products(raw_products: DataFrame, limit: int | None = None) -> DataFrame:
     """Latest clean record per product, with margin and low-stock flag.
 

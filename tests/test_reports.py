@@ -57,6 +57,18 @@ def test_channel_performance_ties_all_and_first(spark):
     assert r.total_gross_revenue == Decimal("10.00")
 
 
+def test_groups_without_date_or_channel_have_one_row_and_no_method(spark):
+    f = fact(spark, [
+        line("O1", None, "web", "Toys", "upi", "success", 10), line("O2", None, "web", "Toys", "cod", "success", 20),
+        line("O3", D1, None, "Toys", "upi", "failed", 20), line("O4", D1, "web", "Toys", "upi", "failed", 20)])
+    out = {(r.order_date, r.channel): r for r in reports.channel_performance(f, "all").collect()}
+    assert len(out) == 3 and reports.channel_performance(f, "all").count() == 3
+    assert out[None, "web"].most_used_payment_method is None and out[None, "web"].total_orders == 2
+    assert out[D1, None].most_used_payment_method is None and out[D1, "web"].most_used_payment_method == "upi"
+    first = {(r.order_date, r.channel): r.most_used_payment_method for r in reports.channel_performance(f, "first").collect()}
+    assert first == {(None, "web"): "cod", (D1, None): "upi", (D1, "web"): "upi"}
+
+
 def test_pivot_zero_versus_null(spark):
     lines = spark.createDataFrame(
         [("C1", "web", 5.0), ("C1", "mobileapp", 7.0), ("C2", "web", None)],

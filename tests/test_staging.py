@@ -20,6 +20,18 @@ def test_latest_delivery_wins_and_ties_go_to_greater_payload(spark):
     assert out["E2"].payment_status == "zzz"
 
 
+def test_a_delivery_with_text_after_its_payload_hides_nothing(spark):
+    # Made-up damage: a second object or stray text behind the payload.
+    good, record = order_event("E1", [item("P1")]), product_record("P1", 100.0)
+    raw = raw_orders_df(spark, [(good, ts("2024-07-02"), "web"), (good + " x", ts("2024-07-03"), "web"),
+                                (good + good, ts("2024-07-04"), "web"), (good[:-9], ts("2024-07-05"), "web")])
+    assert [r.event_id for r in staging.staged_orders(raw).collect()] == ["E1"]
+    assert staging.latest_event_deliveries(raw).where("event_id is null").count() == 1
+    products = raw_products_df(spark, [(record, ts("2024-07-02")), (record + "]", ts("2024-07-03"))])
+    out = {r.product_id: r.list_price for r in staging.staged_products(products).collect()}
+    assert out == {"P1": 100.0, None: None}
+
+
 def test_test_flag_rules_and_lone_item_object(spark):
     raw = raw_orders_df(spark, [
         (order_event("T1", [item("P1")], test="TRUE"), ts("2024-07-02 10:00:00"), "web"),
