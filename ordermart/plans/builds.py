@@ -10,8 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermart.operators.incremental import path_exists
 from ordermart.operators.maintenance import compact_table
 from ordermart.plans import incremental, quality
 from ordermart.plans.model import OrderModel
@@ -127,3 +131,89 @@ def incremental_build(spark: SparkSession, tables: RawTables, warehouse: str,
 
     _snapshots(spark, tables, warehouse, as_of, counts)
     return _result(spark, counts)
+
+
+# Tables that scheduled builds continue from one another.
+CONTINUED_TABLES = ["staged_orders", "order_facts", "customer_tier_history", "product_price_history"]
+
+
+def _run_folder(warehouse: str, run_at: dt.datetime) -> str:
+    return f"{warehouse}/build_log/run={run_at.astimezone(dt.timezone.utc):%Y-%m-%dT%H-%M-%S}"
+
+
+def _run_step(spark: SparkSession, log: str, name: str, action: Callable[[], int]) -> None:
+    """Run a step unless the log has it as finished, and record the rows that
+    its table then holds."""
+    record = f"{log}/step={name}"
+    if not path_exists(spark, f"{record}/_SUCCESS"):
+        write_table(spark.createDataFrame([(name, action())], "table_name string, row_count bigint"), record)
+
+
+def scheduled_build(spark: SparkSession, tables: RawTables, warehouse: str, run_at: dt.datetime,
+                    mask_pii: bool = True, show_margin: bool = False) -> None:
+    """One scheduled build over what has been delivered so far (``tables``),
+    continuing the tables that earlier builds left in ``warehouse``.
+
+    New deliveries are merged into the staged lines; the fact takes new dates by
+    its mark and then every line it still lacks, so late lines are not lost;
+    both histories get their next run; then the dimension, the reports and the
+    quality checks are rebuilt.  ``show_margin`` adds the fact's margin column,
+    and a build without it drops the column again.
+
+    Every finished step is recorded under ``build_log``.  A build that was
+    stopped is completed by calling this again with the same ``run_at``: it
+    goes on after the last finished step, and a merge stopped half-way is
+    finished from its own log first.  Calling it for a complete build changes
+    nothing.
+    """
+    log = _run_folder(warehouse, run_at)
+    model = OrderModel(tables, as_of=run_at, mask_pii=mask_pii, show_margin=show_margin)
+    staged_loc, fact_loc = f"{warehouse}/staged_orders", f"{warehouse}/order_facts"
+    products_loc = f"{warehouse}/staged_products"
+    customers_loc, prices_loc = f"{warehouse}/customer_tier_history", f"{warehouse}/product_price_history"
+
+    def stage_orders() -> int:
+        incremental.merge_staged_orders(spark, staged_loc, tables.raw_orders, mask_pii)
+        return _count(spark, staged_loc)
+
+    def stage_products() -> int:
+        write_table(model.staged_products, products_loc)
+        return _count(spark, products_loc)
+
+    def extend_fact() -> int:
+        incremental.merge_order_facts(spark, fact_loc, model.order_facts, use_mark=True)
+        incremental.backfill_order_facts(spark, fact_loc, model.order_facts)
+        return _count(spark, fact_loc)
+
+    def record_customers() -> int:
+        incremental.customer_history_run(spark, customers_loc, tables.raw_orders)
+        return incremental.read_history(spark, customers_loc).count()
+
+    def record_prices() -> int:
+        incremental.product_history_run(spark, prices_loc, tables.raw_products, run_at)
+        return incremental.read_history(spark, prices_loc).count()
+
+    def rebuild_reports() -> int:
+        counts: dict[str, int] = {}
+        _build_reports(spark, model, warehouse, counts)
+        return sum(counts.values())
+
+    _run_step(spark, log, "staged_orders", stage_orders)
+    _run_step(spark, log, "staged_products", stage_products)
+    model.staged_orders = incremental.read_stored_lines(spark, staged_loc, schemas.STAGED_ORDER_COLUMNS)
+    model.staged_products = read_table(spark, products_loc)
+    _run_step(spark, log, "order_facts", extend_fact)
+    _run_step(spark, log, "customer_tier_history", record_customers)
+    _run_step(spark, log, "product_price_history", record_prices)
+    _run_step(spark, log, "reports", rebuild_reports)
+
+
+def build_row_counts(spark: SparkSession, warehouse: str, runs: list[dt.datetime]) -> DataFrame:
+    """Rows that each continued table held after each of the given builds."""
+    found = [read_table(spark, f"{_run_folder(warehouse, run)}/step={name}").select(
+        F.lit(run).alias("run_at"), "table_name", "row_count")
+        for run in runs for name in CONTINUED_TABLES]
+    out = found[0]
+    for one in found[1:]:
+        out = out.unionByName(one)
+    return out

@@ -509,6 +509,29 @@ def build_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     return builds.incremental_build(spark, m.tables, warehouse, m.as_of)
 
 
+# Run times of the builds that catch up with a backlog.
+CATCH_UP_RUNS = [dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),
+                 dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 8, 1, tzinfo=dt.timezone.utc)]
+
+
+def catch_up(spark: SparkSession, tables: RawTables, warehouse: str,
+             runs: list[dt.datetime] = CATCH_UP_RUNS) -> DataFrame:
+    """Run the scheduled build once for every run time, each over the rows
+    loaded before it (the last over all); returns the tables' sizes after
+    each.  Builds that ``warehouse`` has complete already are skipped."""
+    for run in runs:
+        seen = tables if run == runs[-1] else RawTables(
+            raw_orders=loaded_before(tables.raw_orders, run), raw_products=loaded_before(tables.raw_products, run),
+            channels=tables.channels, countries=tables.countries)
+        builds.scheduled_build(spark, seen, warehouse, run)
+    return builds.build_row_counts(spark, warehouse, runs)
+
+
+def build_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four scheduled builds on the same tables, each continuing the last."""
+    return catch_up(spark, _model(spark, tables_dir).tables, new_run_dir(spark, "warehouse"))
+
+
 # -------------------------------------------------------------- streaming
 
 def build_streaming_staged_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

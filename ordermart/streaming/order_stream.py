@@ -5,9 +5,9 @@ every event id (greatest load time, ties to the greater payload text), so the
 order in which deliveries arrive does not matter.  In update mode each
 micro-batch hands ``foreachBatch`` the events whose state it touched, with
 their latest delivery; the batch function rebuilds those events' lines and
-replaces them in the stored table.  The replacement is idempotent, so a batch
-re-run after a failure or a restart from the checkpoint neither loses nor
-repeats lines.
+replaces them in the stored table.  The new content is staged in a folder of
+the batch first, so a restart after a stop in the middle of the replacement
+finishes it from there, and neither loses nor repeats lines.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from ordermart.operators.incremental import replace_key_groups
 from ordermart.plans import marts, staging
 from ordermart.sources import schemas
 from ordermart.sources.storage import checkpoint_root
+from ordermart.sources.writers import delete_own_path
 
 PARTITION = "order_date"
 
@@ -38,13 +39,22 @@ def _lines_of(latest: DataFrame, mask_pii: bool) -> DataFrame:
     return staging.stage_order_lines(staging.keep_real_events(latest), mask_pii)
 
 
+def _merge_batch(batch: DataFrame, batch_id: int, target: str,
+                 lines_of: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the lines of all events in a micro-batch.  The staged content
+    lies next to the table, under the batch's number, until it is merged."""
+    spark = batch.sparkSession
+    work = f"{target.rstrip('/')}_batches/stream={batch_id}"
+    latest = batch.checkpoint(eager=True)
+    replace_key_groups(spark, target, lines_of(latest), latest.select("event_id"), "event_id",
+                       PARTITION, null_safe=True, work=work)
+    delete_own_path(spark, work)
+
+
 def staged_lines_merger(target: str, mask_pii: bool = True) -> Callable[[DataFrame, int], None]:
     """Batch function: replace the staged lines of every event in the batch."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = batch.checkpoint(eager=True)
-        replace_key_groups(spark, target, _lines_of(latest, mask_pii),
-                           latest.select("event_id"), "event_id", PARTITION, null_safe=True)
+        _merge_batch(batch, batch_id, target, lambda latest: _lines_of(latest, mask_pii))
     return merge
 
 
@@ -53,12 +63,8 @@ def fact_lines_merger(target: str, products: DataFrame, channels: DataFrame,
     """Batch function: replace the fact lines of every event in the batch,
     enriched with the current catalogue and the channel lookup."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = batch.checkpoint(eager=True)
-        enriched = marts.enriched_orders(_lines_of(latest, mask_pii), products)
-        fact = marts.order_facts(enriched, channels)
-        replace_key_groups(spark, target, fact, latest.select("event_id"), "event_id",
-                           PARTITION, null_safe=True)
+        _merge_batch(batch, batch_id, target, lambda latest: marts.order_facts(
+            marts.enriched_orders(_lines_of(latest, mask_pii), products), channels))
     return merge
 
 
