@@ -8,7 +8,10 @@ per input row unless it says otherwise.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +29,14 @@ from ordermart.llm import (
     toxicity,
     warc,
 )
+from ordermart.llm.arrays import row_blocks, text_bytes
 from ordermart.llm.sampling import held_out
 from ordermart.sources.storage import new_run_dir
 
 #: Rank file read from the folder that TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Bytes of text encoded at once where only digests are kept.
+ENCODED_AT_ONCE = 2 << 20
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,15 +61,27 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every
-    document."""
+    document.  Texts are encoded, decoded and hashed block by block in one
+    step, so no task holds more than a block's ids or bytes."""
     ranks = rank_file()
-    docs = read_table(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", bpe.encode_column("text", ranks).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode_column("ids", ranks))
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = bpe.codec(ranks)
+        for batch in batches:
+            for a, b in row_blocks(text_bytes(batch["text"])[1], ENCODED_AT_ONCE):
+                ids, ends = codec.encode_all(batch["text"].slice(a, b - a))
+                data, byte_ends = codec.decode_all(ids)
+                text_of_ids = [",".join(map(str, ids[x:y].tolist())) for x, y in zip(ends, ends[1:])]
+                view, cuts = memoryview(data), byte_ends[ends].tolist()
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(a, b - a), pa.array(ends[1:] - ends[:-1]),
+                     pa.array([sha256(t.encode()).hexdigest() for t in text_of_ids]),
+                     pa.array([sha256(view[x:y]).hexdigest() for x, y in zip(cuts, cuts[1:])])],
+                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(digest, f"doc_id {key}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,6 +55,17 @@ def test_encoded_columns_round_trip(spark, ranks):
     assert [bytes(r.back).decode() for r in out] == [t or "" for t in texts]
 
 
+def test_digests_of_encoded_documents(spark, ranks, scratch_dir):
+    texts = [None, "", "It's  a\ntest", "漢字 " * 2000, "x" * 9000, "a b"]
+    documents(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    known = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.codec(ranks).ranks, special_tokens={})
+    out = {r.doc_id: tuple(r)[1:] for r in queries.encoded_documents(spark, scratch_dir).collect()}
+    for i, text in enumerate(texts):
+        ids = known.encode_ordinary(text or "")
+        assert out[i] == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                          hashlib.sha256((text or "").encode()).hexdigest())
+
+
 def test_languages_are_learnt_and_texts_without_letters_are_not(spark):
     rng = random.Random(2)
     kinds = {"aa": "thowerndgi", "bb": "ßüzschäken", "cc": "çéàquiloêt"}
