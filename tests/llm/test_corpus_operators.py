@@ -123,14 +123,19 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert jaccard.near_duplicates(documents(spark, texts).limit(0), "near").count() == 0
 
 
-def test_keys_of_copies_travel_once(spark):
+def test_keys_of_many_copies_travel_once():
     rng = np.random.default_rng(11)
-    keys, ids = rng.integers(0, 50, 3000).astype(np.uint64), rng.permutation(3000)
-    distinct, least, links = jaccard.least_links(keys, ids)
-    assert distinct.tolist() == sorted(set(keys.tolist())) and len(links) == 3000 - len(distinct)
-    assert least.tolist() == [ids[keys == k].min() for k in distinct]
-    assert all(keys[ids == a] == keys[ids == b] and b < a for a, b in links)
-    assert [len(x) for x in jaccard.least_links(keys[:0], ids[:0])] == [0, 0, 0]
+    keys = np.append(rng.integers(0, 50, 3000), rng.integers(50, 900, 2000)).astype(np.uint64)
+    ids, whole = rng.permutation(5000), np.zeros(5000, bool)
+    whole[-3:] = True
+    groups = {k: set(ids[keys == k].tolist()) for k in set(keys.tolist())}
+    many = {k for k, g in groups.items() if len(g) > jaccard.FEW} | set(keys[-3:].tolist())
+    again = np.append(np.arange(5000), np.arange(500))  # rows may repeat
+    left, owners, marked, links = jaccard.split_groups(keys[again], ids[again], whole[again])
+    rows = {(k, i, k in many) for k, g in groups.items() for i in ([min(g)] if k in many else g)}
+    assert set(zip(left.tolist(), owners.tolist(), marked.tolist())) == rows and len(left) == len(rows)
+    assert set(map(tuple, links.tolist())) == {(i, min(groups[k])) for k in many for i in groups[k] - {min(groups[k])}}
+    assert [len(x) for x in jaccard.split_groups(keys[:0], ids[:0], whole[:0])] == [0] * 4
 
 
 def test_repeated_chunks_stay_at_their_first_place(spark):
