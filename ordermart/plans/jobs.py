@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.keys import row_key
 from ordermart.functions.pricing import safe_ratio
+from ordermart.operators.changes import table_changes
 from ordermart.operators.filters import loaded_before
 from ordermart.operators.history import attribute_changes, integrity_problems
 from ordermart.operators.joins import anti_join
 from ordermart.operators.maintenance import compact_table
-from ordermart.plans import (as_ordered, builds, customers, incremental, quality, reports,
-                             restatements, snapshots, staging)
+from ordermart.plans import (active_customers, as_ordered, builds, customers, incremental, quality,
+                             reports, restatements, snapshots, staging, stock)
 from ordermart.plans.model import OrderModel
 from ordermart.session import ensure_utc
 from ordermart.sources import schemas
@@ -30,6 +31,7 @@ from ordermart.sources.readers import RawTables, read_tables
 from ordermart.sources.storage import checkpoint_root, new_run_dir
 from ordermart.sources.writers import (publish_view, read_table, write_partitioned,
                                        write_table)
+from ordermart.streaming.customer_sessions import customer_sessions, session_collector
 from ordermart.streaming.order_stream import (fact_lines_merger, staged_lines_merger,
                                               start_order_stream)
 
@@ -262,6 +264,11 @@ def build_monthly_sales_tax(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_sales_tax(m.staged_orders, m.tables.countries)
 
 
+def build_inventory_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and value of the stock per warehouse and category at each close."""
+    return stock.inventory_value(_model(spark, tables_dir).tables.raw_products, CLOSES)
+
+
 # ------------------------------------------------------------------ quality
 
 def build_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -415,6 +422,35 @@ def build_order_facts_incremental_gaps(spark: SparkSession, tables_dir: str) ->
     return anti_join(m.order_facts, merged, "order_line_key", "order_line_key")
 
 
+# When the fact was last published to the systems that hold a copy.
+PUBLISHED_AT = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+
+
+def build_order_facts_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines to delete from and insert into a copy of the fact since it was
+    last published, stored."""
+    m = _model(spark, tables_dir)
+    published = OrderModel(RawTables(
+        raw_orders=loaded_before(m.tables.raw_orders, PUBLISHED_AT),
+        raw_products=loaded_before(m.tables.raw_products, PUBLISHED_AT),
+        channels=m.tables.channels, countries=m.tables.countries))
+    return _stored(spark, table_changes(published.order_facts, m.order_facts), "order_facts_changes")
+
+
+def build_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate active customers of the last 1, 7 and 30 days.  The daily
+    summaries are stored by a first run; a second one renews those of the days
+    that later deliveries changed."""
+    m = _model(spark, tables_dir)
+    location = new_run_dir(spark, "daily_customers")
+    before = OrderModel(_first_run(m.tables)).staged_orders
+    active_customers.store_daily_customers(before, location, run=0)
+    later = staging.with_event_key(m.tables.raw_orders.where(F.col("_loaded_at") >= F.lit(FIRST_RUN_CUTOFF)))
+    days = active_customers.changed_days(before, m.staged_orders, later)
+    active_customers.store_daily_customers(m.staged_orders, location, run=1, days=days)
+    return active_customers.active_customers(active_customers.read_daily_customers(spark, location))
+
+
 # ---------------------------------------------------------------- history
 
 def build_customer_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -556,3 +592,14 @@ def build_streaming_order_facts(spark: SparkSession, tables_dir: str) -> DataFra
                                fact_lines_merger(target, products, m.tables.channels))
     query.awaitTermination()
     return incremental.read_stored_lines(spark, target, schemas.ORDER_FACT_COLUMNS)
+
+
+def build_customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the order deliveries into customer sessions, store and return
+    them.  Late deliveries are stored beside them."""
+    _model(spark, tables_dir)
+    run = new_run_dir(spark, "customer_sessions")
+    query = start_order_stream(spark, f"{tables_dir.rstrip('/')}/raw_orders.parquet", f"{run}/checkpoint",
+                               session_collector(run), every_delivery=True)
+    query.awaitTermination()
+    return _stored(spark, customer_sessions(spark, run), "customer_session_table")

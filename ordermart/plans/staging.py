@@ -271,15 +271,20 @@ def kept_product_fields(raw_products: DataFrame) -> DataFrame:
     return latest.select("product_id", *_raw_product_fields(latest), "_loaded_at")
 
 
+def clean_product_records(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Clean catalogue records given as product_id and ``data``; ``carry``
+    columns come along."""
+    parsed = with_parsed_payload(records, "data", schemas.PRODUCT_PAYLOAD)
+    return clean_product_fields(parsed.select("product_id", *_raw_product_fields(parsed), *carry), carry)
+
+
 def clean_product_deliveries(raw_products: DataFrame) -> DataFrame:
     """The clean record of every catalogue delivery with an id, and its
     ``_loaded_at``; of deliveries of one product at one time, the greater
     payload text."""
     keyed = with_product_key(raw_products.select("data", "_loaded_at")).where("product_id is not null")
     single = keyed.groupBy("product_id", "_loaded_at").agg(F.max("data").alias("data"))
-    parsed = with_parsed_payload(single, "data", schemas.PRODUCT_PAYLOAD)
-    return clean_product_fields(parsed.select("product_id", *_raw_product_fields(parsed), "_loaded_at"),
-                                carry=["_loaded_at"])
+    return clean_product_records(single, carry=["_loaded_at"])
 
 
 def staged_products(raw_products: DataFrame, limit: int | None = None) -> DataFrame:

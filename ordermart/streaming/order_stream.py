@@ -83,12 +83,14 @@ def _as_stream_path(spark: SparkSession, source: str) -> str:
 def start_order_stream(spark: SparkSession, source: str, checkpoint: str,
                        merger: Callable[[DataFrame, int], None],
                        max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, every_delivery: bool = False) -> StreamingQuery:
     """Start the stream over Parquet deliveries landing in ``source``.
 
     ``available_now`` processes what has landed and stops; otherwise the
     query keeps running on new files.  Progress and state live under
     ``checkpoint``, so a restart resumes where the last committed batch ended.
+    With ``every_delivery`` batches hold the deliveries as they landed instead
+    of the latest of each event, and no state is kept.
     """
     checkpoint_root(spark)
     reader = spark.readStream.schema(schemas.RAW_ORDERS)
@@ -96,8 +98,11 @@ def start_order_stream(spark: SparkSession, source: str, checkpoint: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
-    writer = (latest_deliveries_stream(stream).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(merger))
+    if every_delivery:
+        writer = stream.writeStream
+    else:
+        writer = latest_deliveries_stream(stream).writeStream.outputMode("update")
+    writer = writer.option("checkpointLocation", checkpoint).foreachBatch(merger)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
