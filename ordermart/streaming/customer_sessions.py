@@ -79,18 +79,15 @@ def session_collector(target: str) -> Callable[[DataFrame, int], None]:
             f"{target}/late_deliveries/batch={batch_id}")
         fresh = (timed.where("not too_late").select(*ACTIVITY).distinct()
                  .withColumn("day", F.to_date("occurred_at")))
-        write_partitioned(fresh, f"{target}/activities/batch={batch_id}", ["day"])
-        days = [r["day"] for r in _stored_activities(spark, target).where(F.col("batch") == batch_id)
-                .select("day").distinct().collect()]
-        touched = _stored_activities(spark, target).where(F.col("day").isin(days))
+        # In order of time, so that a reader of some days skips most of a file.
+        own = f"{target}/activities/batch={batch_id}"
+        fresh.sortWithinPartitions("occurred_at").write.mode("overwrite").parquet(own)
+        days = [r["day"] for r in spark.read.schema(ACTIVITIES).parquet(own).select("day").distinct().collect()]
+        touched = spark.read.schema(ACTIVITIES).parquet(f"{target}/activities").where(F.col("day").isin(days))
         write_partitioned(daily_visits(touched), f"{target}/visits", ["day"], dynamic=True)
     return collect
 
 
-def _stored_activities(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(f"{ACTIVITIES}, batch long").parquet(f"{target}/activities")
-
-
 def late_deliveries(spark: SparkSession, target: str) -> DataFrame:
     """Deliveries that came too late for a session, unchanged."""
     return spark.read.parquet(f"{target}/late_deliveries").drop("batch")
