@@ -164,16 +164,17 @@ def mixed_documents(docs: DataFrame, name: str, text: str = "text", source: str
     _, pieces = mix(docs, name, text, source, key, **settings)
     taken = (pieces.groupBy("key", "size", "place", "round").agg(F.sum("n_words").alias("n_words"))
              .groupBy("key", "size").agg(F.sort_array(F.collect_list(F.struct("place", "round", "n_words")))
-                                         .alias("takes")))
+                                         .alias("__takes"))
+             .withColumnsRenamed({"key": "__of", "size": "__words"}))
     # Rows that repeat a key and a size share their takes, each its part.
     order = Window.partitionBy("__key", "__size").orderBy(F.xxhash64(text))
     numbered = (docs.withColumn("__key", F.col(key)).withColumn("__size", word_count(text))
                 .withColumn("__nth", F.row_number().over(order)))
-    places = F.array_sort(F.array_distinct(F.transform("takes", lambda t: t["place"])))
+    places = F.array_sort(F.array_distinct(F.transform("__takes", lambda t: t["place"])))
     words = F.regexp_extract_all(text, F.lit(f"({WORD}[\\x20\\x09-\\x0D]*)"), F.lit(1))
     cut = F.rtrim(F.array_join(F.slice(words, F.lit(1), F.col("__take.n_words").cast("int")), ""))
-    joined = numbered.join(taken, F.col("__key").eqNullSafe(taken["key"]) & (F.col("__size") == taken["size"]))
+    joined = numbered.join(taken, F.col("__key").eqNullSafe(F.col("__of")) & (F.col("__size") == F.col("__words")))
     return (joined.withColumn("__place", F.get(places, F.col("__nth") - 1))
-            .withColumn("__take", F.explode(F.filter("takes", lambda t: t["place"] == F.col("__place"))))
+            .withColumn("__take", F.explode(F.filter("__takes", lambda t: t["place"] == F.col("__place"))))
             .withColumn(text, F.when(F.col("__take.n_words") >= F.col("__size"), F.col(text)).otherwise(cut))
             .select(*docs.columns))
