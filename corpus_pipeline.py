@@ -72,7 +72,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document."""
-    return docs.select("doc_id", "source", "lang", bpe.encode_column("text", rank_file()).alias("ids"))
+    return bpe.encode_texts(docs.select("doc_id", "source", "lang", "text"), rank_file())
 
 
 STAGES = [

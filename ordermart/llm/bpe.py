@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import base64
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermart.llm.arrays import row_blocks, text_bytes
 
@@ -29,7 +31,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
                  r"""|\s+(?!\S)|\s+""")
 #: Pre-tokens a worker remembers before it starts afresh, bytes of text cut at
 #: once, and list positions whose pairs are looked up at once.
-REMEMBERED, BLOCK, RATED = 300_000, 8 << 20, 1 << 18
+REMEMBERED, BLOCK, RATED = 300_000, 2 << 20, 1 << 18
 
 OTHER, SPACE, LETTER, NUMBER = range(4)
 
@@ -39,13 +41,14 @@ def character_classes() -> np.ndarray:
     """Class of every code point, as the tokenizer library's own tables have
     it: other libraries follow other versions of Unicode."""
     single = {bytes([i]): i for i in range(256)}
-    valid = [*range(0xD800), *range(0xE000, 0x110000)]
-    text = "".join(map(chr, valid))
     classes = np.full(0x110000, OTHER, np.uint8)
     for code, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
         find = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={})
-        found = bytes(find.encode_ordinary(text)).decode("utf-8")
-        classes[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = code
+        # In small pieces, of which the surrogates hold no characters.
+        for first in (*range(0, 0xD800, 0x800), *range(0xE000, 0x110000, 0x800)):
+            text = "".join(map(chr, range(first, first + 0x800)))
+            found = bytes(find.encode_ordinary(text)).decode("utf-8")
+            classes[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = code
     return classes
 
 
@@ -302,6 +305,27 @@ def encode_column(text: str | Column, rank_file: bytes) -> Column:
     return encode.asNondeterministic()(text)
 
 
+def encode_texts(docs: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
+    """``docs`` with the text column replaced by ``ids``, its token ids, as the
+    last column; an ``ids`` column that was there before goes.  Rows leave a
+    task in blocks, so it never holds the ids of more than ``BLOCK`` bytes of
+    text or of one longer text."""
+    at = docs.columns.index(text)
+    others = [i for i, c in enumerate(docs.columns) if c not in (text, "ids")]
+    schema = T.StructType([*(docs.schema[i] for i in others), T.StructField("ids", T.ArrayType(T.IntegerType()))])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in row_blocks(text_bytes(batch.column(at))[1], BLOCK):
+                rows = batch.slice(a, b - a)
+                ids, offsets = codec(rank_file).encode_block(rows.column(at))
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays([*map(rows.column, others), lists], names=schema.names)
+
+    # By number, as names with dots would be taken for fields.
+    return docs.toDF(*map(str, range(len(docs.columns)))).mapInArrow(encode, schema)
+
+
 def decode_column(ids: str | Column, rank_file: bytes) -> Column:
     """Bytes that an ids column stands for: UTF-8 text, if the ids came from
     whole texts.  NULL gives no bytes; an id outside the vocabulary is an

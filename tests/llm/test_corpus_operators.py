@@ -55,6 +55,19 @@ def test_encoded_columns_round_trip(spark, ranks):
     assert [bytes(r.back).decode() for r in out] == [t or "" for t in texts]
 
 
+def test_tables_are_encoded_in_blocks(spark, ranks):
+    texts = [None, "", "It's  a\ntest", "漢字 " * 200_000, "a b", "x" * 3_000_000, "c"]
+    docs = documents(spark, texts).withColumnRenamed("extra", "a.b")
+    out = bpe.encode_texts(docs, ranks)
+    assert out.columns == ["doc_id", "lang", "source", "n_chars", "a.b", "ids"]
+    codec = bpe.codec(ranks)
+    for row in out.collect():
+        text = texts[row.doc_id]
+        assert row.n_chars == len(text or "") and row["a.b"] == "x"
+        assert row.ids == codec.encode(text or "")
+    assert bpe.encode_texts(docs.where("false"), ranks).collect() == []
+
+
 def test_digests_of_encoded_documents(spark, ranks, scratch_dir):
     texts = [None, "", "It's  a\ntest", "漢字 " * 2000, "x" * 9000, "a b"]
     documents(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
