@@ -226,6 +226,8 @@ def build_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
 # Month-end closes that restated revenue is reported for.
 CLOSES = [dt.datetime(2024 + month // 12, month % 12 + 1, 1, tzinfo=dt.timezone.utc)
           for month in range(7, 20)]
+# First day of the demand forecast.
+FORECAST_FROM = dt.date(2025, 7, 1)
 
 
 def build_order_lines_as_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,6 +271,12 @@ def build_inventory_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.inventory_value(_model(spark, tables_dir).tables.raw_products, CLOSES)
 
 
+def build_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected sales of the four weeks after the feed's last event, and what the stock lacks."""
+    m = _model(spark, tables_dir)
+    return stock.demand_forecast(m.order_facts, m.staged_products, FORECAST_FROM)
+
+
 # ------------------------------------------------------------------ quality
 
 def build_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
