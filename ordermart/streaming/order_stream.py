@@ -46,8 +46,16 @@ def _merge_batch(batch: DataFrame, batch_id: int, target: str,
     spark = batch.sparkSession
     work = f"{target.rstrip('/')}_batches/stream={batch_id}"
     latest = batch.checkpoint(eager=True)
-    replace_key_groups(spark, target, lines_of(latest), latest.select("event_id"), "event_id",
-                       PARTITION, null_safe=True, work=work)
+    # A stateful stream's session has adaptive execution off, and then rows are
+    # not brought together by date: every task would write a file for each.
+    # The checkpoint has cut off the stateful part.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    try:
+        replace_key_groups(spark, target, lines_of(latest), latest.select("event_id"), "event_id",
+                           PARTITION, null_safe=True, work=work)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     delete_own_path(spark, work)
 
 

@@ -9,6 +9,7 @@ from ordermart.operators import incremental as operators_incremental
 from ordermart.plans import incremental, staging
 from ordermart.sources import schemas
 from ordermart.sources.readers import read_tables
+from ordermart.sources.writers import list_partition_files
 from ordermart.streaming.order_stream import staged_lines_merger, start_order_stream
 
 
@@ -64,3 +65,10 @@ def test_a_stop_while_partitions_are_replaced_loses_nothing(spark, small_tables,
     got = incremental.read_stored_lines(spark, target, cols).join(touched, "event_id", "left_semi")
     want = staging.staged_orders(raw.drop("__p")).join(touched, "event_id", "left_semi")
     assert rows(got.select(*cols)) == rows(want.select(*cols))
+
+
+def test_a_streamed_date_has_few_files(spark, small_tables, scratch_dir):
+    target = os.path.join(scratch_dir, "staged")
+    start_order_stream(spark, os.path.join(small_tables, "raw_orders.parquet"), os.path.join(scratch_dir, "checkpoint"),
+                       staged_lines_merger(target)).awaitTermination()
+    assert set(list_partition_files(spark, target).values()) == {1}
