@@ -42,7 +42,7 @@ def _batches(spark: SparkSession, log: str) -> list[int]:
 
 
 def logged_merge(spark: SparkSession, location: str,
-                 compute: Callable[[], tuple[DataFrame, DataFrame]],
+                 compute: Callable[[], tuple[DataFrame, DataFrame | str]],
                  apply: Callable[[DataFrame, DataFrame, str], None]) -> None:
     """Run a merge through a batch log next to the table.
 
@@ -53,6 +53,9 @@ def logged_merge(spark: SparkSession, location: str,
     one, so a stop at any point neither loses nor double-applies a batch, even
     though applying it moves the table's marks.  The data of a batch are
     removed by the run that stored and merged them.
+
+    Keys given as a column's name are those of the stored rows, which are then
+    not computed a second time for them.
     """
     log = f"{location.rstrip('/')}_batches"
 
@@ -70,6 +73,8 @@ def logged_merge(spark: SparkSession, location: str,
     folder = f"{log}/batch={done[-1] + 1 if done else 1}"
     rows, keys = compute()
     write_table(rows, f"{folder}/rows")
+    if isinstance(keys, str):
+        keys = read_table(spark, f"{folder}/rows").select(keys).distinct()
     write_table(keys, f"{folder}/keys")
     finish(folder)
     for part in ("rows", "keys", "merge"):
@@ -109,13 +114,13 @@ def merge_order_facts(spark: SparkSession, location: str, fact: DataFrame,
     pass), so late and corrected lines are skipped.  Without it every line is
     merged, which applies corrections.  Key groups are replaced whole.
     """
-    def compute() -> tuple[DataFrame, DataFrame]:
+    def compute() -> tuple[DataFrame, str]:
         batch = fact
         if use_mark and table_exists(spark, location):
             mark = high_water_mark(read_stored(spark, location, [PARTITION],
                                                {PARTITION: T.DateType()}), PARTITION)
             batch = new_since(fact, PARTITION, mark)
-        return batch, batch.select("order_line_key").distinct()
+        return batch, "order_line_key"
 
     def apply(lines: DataFrame, keys: DataFrame, work: str) -> None:
         replace_key_groups(spark, location, lines, keys, "order_line_key", PARTITION, work=work)
@@ -130,7 +135,7 @@ def backfill_order_facts(spark: SparkSession, location: str, fact: DataFrame) ->
     stopped one is finished first by the next."""
     report: list[DataFrame] = []
 
-    def compute() -> tuple[DataFrame, DataFrame]:
+    def compute() -> tuple[DataFrame, str]:
         stored = read_stored_lines(spark, location, fact.columns)
         missing = anti_join(fact, stored, "order_line_key", "order_line_key").checkpoint()
         moved = missing.groupBy(PARTITION).agg(
@@ -142,7 +147,7 @@ def backfill_order_facts(spark: SparkSession, location: str, fact: DataFrame) ->
             PARTITION, "lines_before", "lines_moved",
             (F.col("lines_before") + F.col("lines_moved")).alias("lines_after"),
             "orders_moved", "net_amount_moved").checkpoint())
-        return missing, missing.select("order_line_key").distinct()
+        return missing, "order_line_key"
 
     def apply(lines: DataFrame, keys: DataFrame, work: str) -> None:
         replace_key_groups(spark, location, lines, keys, "order_line_key", PARTITION, work=work)

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 from helpers import rows
+from pyspark.sql import functions as F
 
 from ordermart.operators.incremental import replace_key_groups
 from ordermart.plans import incremental, staging
@@ -206,3 +207,18 @@ def test_backfill_closes_the_gaps_of_the_date_mark(spark, small_tables):
              .groupBy("order_date").count().collect()}
     assert all(after[r.order_date] == r.lines_after for r in moved)
     assert incremental.backfill_order_facts(spark, location, m.order_facts).count() == 0
+
+
+def test_a_merge_computes_its_lines_once(spark, scratch_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(key):
+        seen.add(1)
+        return key
+
+    lines = spark.createDataFrame([(f"k{i}", dt.date(2025, 1, 1 + i % 3)) for i in range(30)],
+                                  "order_line_key string, order_date date")
+    incremental.merge_order_facts(spark, f"{scratch_dir}/fact", lines.withColumn(
+        "order_line_key", counted.asNondeterministic()("order_line_key")))
+    assert seen.value == 30
