@@ -378,12 +378,14 @@ def build_staged_orders_incremental(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def _store_two_runs(spark: SparkSession, m: OrderModel, use_mark: bool,
-                    margin_second: bool = False) -> str:
-    """Location of a fact stored by a first run and merged with a second."""
+                    margin_second: bool = False, full: DataFrame | None = None) -> str:
+    """Location of a fact stored by a first run and merged with a second, which
+    reads ``full`` if the whole fact is stored already."""
     location = new_run_dir(spark, "order_facts")
     first = OrderModel(_first_run(m.tables))
     write_partitioned(first.order_facts, location, ["order_date"])
-    full = OrderModel(m.tables, show_margin=margin_second).order_facts
+    if full is None:
+        full = OrderModel(m.tables, show_margin=margin_second).order_facts
     incremental.merge_order_facts(spark, location, full, use_mark=use_mark)
     return location
 
@@ -418,8 +420,10 @@ def build_late_order_backfill(spark: SparkSession, tables_dir: str) -> DataFrame
     """Merge the lines that the strict date mark skipped back into the stored
     fact; returns what moved, per order date."""
     m = _model(spark, tables_dir)
-    location = _store_two_runs(spark, m, use_mark=True)
-    return incremental.backfill_order_facts(spark, location, m.order_facts)
+    # The second run and the backfill both read the whole fact.
+    fact = _stored(spark, m.order_facts, "seen_order_facts")
+    location = _store_two_runs(spark, m, use_mark=True, full=fact)
+    return incremental.backfill_order_facts(spark, location, fact)
 
 
 def build_order_facts_incremental_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
