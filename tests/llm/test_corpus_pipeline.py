@@ -3,6 +3,9 @@
 import random
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
+from ordermart.llm import language
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -42,3 +45,11 @@ def test_clearly_wrong_languages_are_corrected(spark):
     wrong = [(i, text, "bb" if i == 0 else None if i == 1 else lang, "a", 0) for i, text, lang, _, _ in rows]
     out = corpus_pipeline.identify_language(spark, spark.createDataFrame(wrong, DOCS), "").collect()
     assert {r.doc_id: r.lang for r in out} == {r[0]: r[2] for r in rows}
+
+
+def test_a_filter_on_the_language_runs_the_network_once(spark):
+    net = language.new_network(["de", "en"])
+    docs = spark.range(4).select("id", F.concat(F.lit("text "), "id").alias("text"))
+    known = docs.withColumn("guess", language.language_column("text", net)).where("guess.lang != 'und'").select("id", "guess.*")
+    assert known._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert known.count() == 4
