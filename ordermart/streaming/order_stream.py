@@ -20,9 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.operators.incremental import replace_key_groups
 from ordermart.plans import marts, staging
+from ordermart.session import STATE_STORE_CONF
 from ordermart.sources import schemas
 from ordermart.sources.storage import checkpoint_root
-from ordermart.sources.writers import delete_own_path
+from ordermart.sources.writers import delete_own_path, read_table, write_table
 
 PARTITION = "order_date"
 
@@ -45,10 +46,11 @@ def _merge_batch(batch: DataFrame, batch_id: int, target: str,
     lies next to the table, under the batch's number, until it is merged."""
     spark = batch.sparkSession
     work = f"{target.rstrip('/')}_batches/stream={batch_id}"
-    latest = batch.checkpoint(eager=True)
+    # Stored, so that the stateful part runs once.
+    write_table(batch, f"{work}/latest")
+    latest = read_table(spark, f"{work}/latest", batch.schema)
     # A stateful stream's session has adaptive execution off, and then rows are
     # not brought together by date: every task would write a file for each.
-    # The checkpoint has cut off the stateful part.
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     try:
@@ -113,4 +115,13 @@ def start_order_stream(spark: SparkSession, source: str, checkpoint: str,
     writer = writer.option("checkpointLocation", checkpoint).foreachBatch(merger)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
-    return writer.start()
+    # The query takes these settings over when it starts; one that resumes
+    # keeps the kind of state store that its checkpoint names.
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE_CONF}
+    for key, value in STATE_STORE_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

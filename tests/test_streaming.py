@@ -72,3 +72,14 @@ def test_a_streamed_date_has_few_files(spark, small_tables, scratch_dir):
     start_order_stream(spark, os.path.join(small_tables, "raw_orders.parquet"), os.path.join(scratch_dir, "checkpoint"),
                        staged_lines_merger(target)).awaitTermination()
     assert set(list_partition_files(spark, target).values()) == {1}
+
+
+def test_stream_state_is_kept_off_the_heap(spark, small_tables, scratch_dir):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    query = start_order_stream(spark, os.path.join(small_tables, "raw_orders.parquet"), os.path.join(scratch_dir, "checkpoint"),
+                               staged_lines_merger(os.path.join(scratch_dir, "staged")))
+    query.awaitTermination()
+    metrics = query.recentProgress[0]["stateOperators"][0]["customMetrics"]
+    assert any(name.startswith("rocksdb") for name in metrics)
+    assert spark.conf.get(key) == before
