@@ -32,7 +32,7 @@ def compact_table(spark: SparkSession, location: str, by: Sequence[str], schema:
     scratch = new_run_dir(spark, "compact")
     write_partitioned(df, scratch, by)
     staged = read_table(spark, scratch, schema)
-    write_partitioned(staged, location, by, dynamic=True)
+    write_partitioned(staged, location, by, dynamic=True, rebalance=False)
     delete_own_path(spark, scratch)
 
 

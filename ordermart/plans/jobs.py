@@ -157,8 +157,9 @@ def build_compact_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame
     """Store the fact in many small files, compact it, and read it back."""
     fact = _model(spark, tables_dir).order_facts
     location = new_run_dir(spark, "order_facts_small_files")
-    # Spread rows over many tasks so that each date holds several small files.
-    fact.repartition(16).write.mode("overwrite").partitionBy("order_date").parquet(location)
+    # Each date gets 16 small files, written by as many tasks as the rows need.
+    piece = F.pmod(F.xxhash64("order_line_key", "event_id"), F.lit(16))
+    fact.repartition("order_date", piece).write.mode("overwrite").partitionBy("order_date").parquet(location)
     compact_table(spark, location, ["order_date"], fact.schema)
     return read_table(spark, location, fact.schema, fact.columns)
 

@@ -39,17 +39,18 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def write_partitioned(df: DataFrame, location: str, by: Sequence[str],
                       mode: str = "overwrite", dynamic: bool = False,
-                      max_records_per_file: int | None = None) -> None:
+                      max_records_per_file: int | None = None, rebalance: bool = True) -> None:
     """Write ``df`` partitioned by ``by``.
 
     Rows are rebalanced on the partition columns first, so each partition is
     written by few tasks (few files) while adaptive execution still splits a
     partition that holds a large share of the rows.  ``dynamic`` replaces
-    only the partitions present in ``df``.
+    only the partitions present in ``df``.  Without ``rebalance`` every task
+    writes the rows it has, for input that lies together already.
     """
     # The mode is always stated, so a session default cannot turn a full
     # replacement into a partial one or the other way round.
-    writer = (df.hint("rebalance", *by).write.mode(mode).partitionBy(*by)
+    writer = ((df.hint("rebalance", *by) if rebalance else df).write.mode(mode).partitionBy(*by)
               .option("partitionOverwriteMode", "dynamic" if dynamic else "static"))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
