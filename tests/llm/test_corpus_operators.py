@@ -188,6 +188,14 @@ def test_repeated_runs_of_short_lines_go_whole(spark):
     assert out[2 * n + 1].text == texts[2 * n + 1] and [r.text.strip() for r in out[2 * n + 2:]] == ["", ""]
 
 
+def test_passages_of_equal_hash_are_compared_before_they_go(spark, monkeypatch):
+    rng = random.Random(11)
+    a, b = ("\n".join(" ".join(words(rng, 20)) for _ in range(4)) for _ in range(2))
+    monkeypatch.setattr(chunk_dedup.F, "sha2", lambda content, bits: F.lit("ab" * 32))
+    out = chunk_dedup.remove_repeated_chunks(documents(spark, [a, b]), "hashes").orderBy("doc_id").collect()
+    assert [(r.text, r.chunks_removed, r.lines_removed) for r in out] == [(a, 0, 0), (b, 0, 0)]
+
+
 def test_archives_round_trip_with_long_payloads(spark):
     rows = [(3, "u", "a" * 1000), (1, None, "b"), (2, "u", "a" * 1000), (4, "u", None), (5, "x\r\ny", ""),
             (6, "u", "\r\n\r\n" + "é" * 700)]
