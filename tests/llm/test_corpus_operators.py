@@ -282,3 +282,32 @@ def test_permutation_and_shards_give_every_sequence_back(spark, ranks):
         assert held == ids + [codec.size] * (17 - len(ids)) and r.n_tokens == len(ids)
     first = token_shards.read_sequences(spark, f"{path}/{files[0]}", length=16)
     assert first.count() == min(20, len(rows))
+
+
+def shuffled_bytes(spark):
+    """Bytes of shuffle files on disk."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files, total = disk.getAllFiles().iterator(), 0
+    while files.hasNext():
+        file = files.next()
+        total += file.length() if file.getName().startswith("shuffle") else 0
+    return total
+
+
+def test_shards_written_in_waves_leave_no_records_in_the_shuffle(spark, ranks):
+    rng = random.Random(10)
+    texts = [" ".join(words(rng, n)) for n in (3000, 400, 900, 2000)]
+    path, before = new_run_dir(spark, "shards"), shuffled_bytes(spark)
+    index = token_shards.write_training_order(documents(spark, texts), ranks, path, "order", length=16, shard=50)
+    left = shuffled_bytes(spark) - before
+    rows, codec, folder = index.collect(), bpe.codec(ranks), path.removeprefix("file:")
+    files = [os.path.join(folder, f) for f in sorted(os.listdir(folder)) if f.startswith("part-")]
+    files = [f for f in files if os.path.getsize(f)]
+    assert len(files) == max(r.shard for r in rows) + 1 > 12
+    ids = [codec.encode(t) for t in texts]
+    for r in rows:
+        own = ids[r.doc_id][16 * r.sequence:16 * (r.sequence + 1)]
+        with open(files[r.shard], "rb") as f:
+            f.seek(r.byte_offset)
+            assert np.frombuffer(f.read(34), "<u2").tolist() == own + [codec.size] * (17 - len(own))
+    assert left < sum(map(os.path.getsize, files)) / 4
