@@ -12,7 +12,7 @@ import datetime as dt
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.incremental import path_exists
@@ -34,20 +34,44 @@ def _count(spark: SparkSession, location: str) -> int:
     return read_table(spark, location).count()
 
 
+def _observed(df: DataFrame, write: Callable[[DataFrame], None], **more: Column) -> dict[str, int]:
+    """Write ``df`` and return its number of ``rows`` and ``more`` aggregates,
+    taken from the rows as they are written instead of reading them again."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows"), *[c.alias(n) for n, c in more.items()]))
+    return seen.get
+
+
+def _store(df: DataFrame, location: str) -> int:
+    """Replace a table and return its number of rows."""
+    return _observed(df, lambda rows: write_table(rows, location))["rows"]
+
+
+def _store_by_date(df: DataFrame, location: str, bad_email: str | None = None) -> dict[str, int]:
+    """Replace a table partitioned by order date and return its number of
+    ``rows``.  A flag column named as ``bad_email`` is counted and not stored."""
+    # Rows are counted in the tasks that write them, behind the shuffle: Spark
+    # counts those once, also when it has to repeat one.
+    spread = df.hint("rebalance", "order_date")
+    more = {"bad_emails": F.count_if(bad_email)} if bad_email else {}
+    return _observed(spread, lambda rows: write_partitioned(
+        rows.drop(bad_email) if bad_email else rows, location, ["order_date"], rebalance=False), **more)
+
+
 def _result(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     rows = [(name, int(counts[name])) for name in REPORT_TABLES if name in counts]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def _build_reports(spark: SparkSession, model: OrderModel, warehouse: str,
-                   counts: dict[str, int]) -> None:
+                   counts: dict[str, int], email_counts: DataFrame | None = None) -> None:
     """Rebuild the dimension, reports and quality tables from the stored fact
-    and staged tables."""
+    and staged tables.  Without ``email_counts`` the deliveries are staged once
+    more, in clear, to check the emails."""
     fact = incremental.read_stored_lines(spark, f"{warehouse}/order_facts",
                                          schemas.ORDER_FACT_COLUMNS)
     dim_loc = f"{warehouse}/customer_dimension"
-    write_table(model.customer_dimension, dim_loc)
-    counts["customer_dimension"] = _count(spark, dim_loc)
+    counts["customer_dimension"] = _store(model.customer_dimension, dim_loc)
     dimension = read_table(spark, dim_loc)
     outputs = {
         "monthly_revenue": model.monthly_revenue(fact),
@@ -55,14 +79,12 @@ def _build_reports(spark: SparkSession, model: OrderModel, warehouse: str,
         "product_performance": model.product_performance(fact),
         "category_revenue_pivot": model.category_revenue_pivot,
         "channel_revenue_pivot": model.channel_revenue_pivot,
-        "quality_report": model.quality_report(fact, dimension),
+        "quality_report": model.quality_report(fact, dimension, email_counts),
         "source_freshness": quality.source_freshness(model.tables.raw_orders,
                                                      model.as_of_text),
     }
     for name, df in outputs.items():
-        loc = f"{warehouse}/{name}"
-        write_table(df, loc)
-        counts[name] = _count(spark, loc)
+        counts[name] = _store(df, f"{warehouse}/{name}")
 
 
 def _snapshots(spark: SparkSession, tables: RawTables, warehouse: str, as_of: dt.datetime,
@@ -85,22 +107,22 @@ def full_refresh_build(spark: SparkSession, tables: RawTables, warehouse: str,
     counts: dict[str, int] = {}
 
     staged_loc = f"{warehouse}/staged_orders"
-    write_partitioned(model.staged_orders, staged_loc, ["order_date"])
-    counts["staged_orders"] = _count(spark, staged_loc)
+    lines = model.staged_orders_with_email.withColumn("bad_email", quality.is_bad_email("clear_email"))
+    seen = _store_by_date(lines.drop("clear_email"), staged_loc, bad_email="bad_email")
+    counts["staged_orders"] = seen["rows"]
+    email_counts = spark.range(1).select(F.lit(seen["bad_emails"]).alias(quality.EMAIL_RULE))
     model.staged_orders = incremental.read_stored_lines(spark, staged_loc,
                                                         schemas.STAGED_ORDER_COLUMNS)
     products_loc = f"{warehouse}/staged_products"
-    write_table(model.staged_products, products_loc)
-    counts["staged_products"] = _count(spark, products_loc)
+    counts["staged_products"] = _store(model.staged_products, products_loc)
     model.staged_products = read_table(spark, products_loc)
 
     fact_loc = f"{warehouse}/order_facts"
     fact = model.order_facts
-    write_partitioned(fact, fact_loc, ["order_date"])
+    counts["order_facts"] = _store_by_date(fact, fact_loc)["rows"]
     compact_table(spark, fact_loc, ["order_date"], fact.schema)
-    counts["order_facts"] = _count(spark, fact_loc)
 
-    _build_reports(spark, model, warehouse, counts)
+    _build_reports(spark, model, warehouse, counts, email_counts)
 
     _snapshots(spark, tables, warehouse, as_of, counts)
     return _result(spark, counts)
@@ -120,8 +142,7 @@ def incremental_build(spark: SparkSession, tables: RawTables, warehouse: str,
     model.staged_orders = incremental.read_stored_lines(spark, staged_loc,
                                                         schemas.STAGED_ORDER_COLUMNS)
     products_loc = f"{warehouse}/staged_products"
-    write_table(model.staged_products, products_loc)
-    counts["staged_products"] = _count(spark, products_loc)
+    counts["staged_products"] = _store(model.staged_products, products_loc)
     model.staged_products = read_table(spark, products_loc)
 
     fact_loc = f"{warehouse}/order_facts"
@@ -178,8 +199,7 @@ def scheduled_build(spark: SparkSession, tables: RawTables, warehouse: str, run_
         return _count(spark, staged_loc)
 
     def stage_products() -> int:
-        write_table(model.staged_products, products_loc)
-        return _count(spark, products_loc)
+        return _store(model.staged_products, products_loc)
 
     def extend_fact() -> int:
         # Both merges read the fact, so it is computed and stored once.

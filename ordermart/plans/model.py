@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from ordermart.functions.cleaning import clear_email
 from ordermart.plans import marts, quality, reports, staging
 from ordermart.sources.readers import RawTables
 
@@ -53,6 +54,14 @@ class OrderModel:
         kept = staging.kept_event_deliveries(self.tables.raw_orders)
         return staging.stage_order_lines(kept, self.mask_pii, with_source_text=True)
 
+    @cached_property
+    def staged_orders_with_email(self) -> DataFrame:
+        """Staged lines with the email in clear as a last column, ``clear_email``."""
+        kept = staging.kept_event_deliveries(self.tables.raw_orders)
+        email = clear_email("payload.customer.email")
+        return staging.stage_order_lines(kept.withColumn("clear_email", email), self.mask_pii,
+                                         carry=["clear_email"])
+
     @cached_property
     def staged_products(self) -> DataFrame:
         return staging.staged_products(self.tables.raw_products)
@@ -92,8 +101,11 @@ class OrderModel:
         return reports.channel_revenue_pivot(self.staged_orders)
 
     def quality_report(self, fact: DataFrame | None = None,
-                       dimension: DataFrame | None = None) -> DataFrame:
+                       dimension: DataFrame | None = None,
+                       email_counts: DataFrame | None = None) -> DataFrame:
+        if email_counts is None:
+            email_counts = quality.email_counts(self.staged_orders_unmasked)
         return quality.quality_report(
-            self.staged_products, self.staged_orders, self.staged_orders_unmasked,
+            self.staged_products, self.staged_orders, email_counts,
             self.order_facts if fact is None else fact,
             self.customer_dimension if dimension is None else dimension, self.as_of_date)

@@ -92,12 +92,25 @@ def ranges(products: DataFrame, lines: DataFrame) -> DataFrame:
     return margin.unionByName(net)
 
 
+# Name of the email rule in the quality report.
+EMAIL_RULE = "dq_email_format"
+
+
+def is_bad_email(column: str) -> Column:
+    return ~F.col(column).rlike(EMAIL_PATTERN)
+
+
 def email_format(unmasked_lines: DataFrame) -> DataFrame:
     """Clear-text emails that are not lower-case addresses."""
     return Q.check_regex(unmasked_lines, "email", EMAIL_PATTERN).select(
         "event_id", "customer_id", "email")
 
 
+def email_counts(unmasked_lines: DataFrame) -> DataFrame:
+    """One row: the lines whose clear-text email is not a lower-case address."""
+    return unmasked_lines.agg(F.count_if(is_bad_email("email")).alias(EMAIL_RULE))
+
+
 def fact_row_count(fact: DataFrame) -> DataFrame:
     return Q.check_row_count(fact, FACT_MIN_ROWS)
 
@@ -155,18 +168,19 @@ REPORT_RULES = [
     "dq_ranges:margin_pct", "dq_unique_keys:event_id", "dq_not_null:event_id",
     "dq_accepted_values:event_type", "dq_accepted_values:payment_status",
     "dq_accepted_values:currency_code", "dq_currency", "dq_not_null:quantity",
-    "dq_not_null:customer_id", "dq_orphan_products", "dq_ranges:net_amount", "dq_email_format",
+    "dq_not_null:customer_id", "dq_orphan_products", "dq_ranges:net_amount", EMAIL_RULE,
     "dq_fact_row_count", "dq_avg_order_value_mean", "dq_discount_cap", "dq_future_orders",
     "dq_negative_prices",
 ]
 
 
-def quality_report(products: DataFrame, lines: DataFrame, unmasked_lines: DataFrame,
+def quality_report(products: DataFrame, lines: DataFrame, email_counts: DataFrame,
                    fact: DataFrame, dimension: DataFrame, as_of: dt.date | str) -> DataFrame:
     """One row per rule with its failure count and 'pass' or 'fail'.
 
     Row-level rules on a table are counted together in one aggregate, so
-    each table is read once; key rules add one grouped pass each.
+    each table is read once; key rules add one grouped pass each.  Emails need
+    the lines in clear, so their count is given (see ``email_counts``).
     """
     product_counts = products.agg(
         F.count_if(F.col("list_price") < F.col("cost_price")).alias("dq_list_below_cost"),
@@ -192,8 +206,6 @@ def quality_report(products: DataFrame, lines: DataFrame, unmasked_lines: DataFr
         F.count_if(F.col("order_date") > F.lit(as_of).cast("date")).alias("dq_future_orders"),
         F.count_if(F.col("unit_price") < 0).alias("dq_negative_prices"),
     )
-    email_counts = unmasked_lines.agg(
-        F.count_if(~F.col("email").rlike(EMAIL_PATTERN)).alias("dq_email_format"))
     dup_products = Q.check_unique(products, "product_id").agg(
         F.count(F.lit(1)).alias("dq_unique_keys:product_id"))
     dup_events = Q.check_unique(lines, "event_id").agg(

@@ -61,3 +61,33 @@ def test_streamed_fact_equals_batch_fact(spark, small_tables, scratch_dir):
                        max_files_per_trigger=2).awaitTermination()
     got = incremental.read_stored_lines(spark, target, schemas.ORDER_FACT_COLUMNS)
     assert rows(got) == rows(m.order_facts.select(*schemas.ORDER_FACT_COLUMNS))
+
+
+def test_full_refresh_reads_payloads_once_for_lines_and_email_check(spark, small_tables, scratch_dir):
+    from ordermart.plans import builds
+    from ordermart.sources.readers import RawTables
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        seen.add(1)
+        return text
+
+    tables = read_tables(spark, small_tables)
+    raw = tables.raw_orders.withColumn("data", counted.asNondeterministic()("data"))
+    m = OrderModel(tables)
+    out = builds.full_refresh_build(spark, RawTables(raw, tables.raw_products, tables.channels, tables.countries),
+                                    scratch_dir, m.as_of)
+    assert out.count() == 12
+    # Once for the staged lines and their emails, once for the customer history.
+    assert seen.value == 2 * tables.raw_orders.count()
+    stored = spark.read.parquet(f"{scratch_dir}/quality_report").collect()
+    assert sorted(stored) == sorted(m.quality_report().collect())
+    assert set(spark.read.parquet(f"{scratch_dir}/staged_orders").columns) == set(schemas.STAGED_ORDER_COLUMNS)
+
+
+def test_stored_rows_are_counted_as_they_are_written(spark, scratch_dir):
+    from ordermart.plans import builds
+    rows_ = spark.createDataFrame([("a", None), ("a", None), (None, None)], "k string, v int")
+    assert builds._store(rows_, f"{scratch_dir}/some") == 3
+    assert builds._store(rows_.where("k = 'b'").groupBy("k").count(), f"{scratch_dir}/none") == 0
