@@ -222,3 +222,60 @@ def test_a_merge_computes_its_lines_once(spark, scratch_dir):
     incremental.merge_order_facts(spark, f"{scratch_dir}/fact", lines.withColumn(
         "order_line_key", counted.asNondeterministic()("order_line_key")))
     assert seen.value == 30
+
+
+def test_merge_swaps_partitions_in_without_a_shuffle(spark, scratch_dir, monkeypatch):
+    from ordermart.operators import incremental as merges
+    loc = os.path.join(scratch_dir, "t")
+    write_partitioned(spark.createDataFrame([("a", D1, 1), ("b", D2, 2), ("n", None, 1)], SCHEMA), loc,
+                      ["order_date"])
+    spread = []
+
+    def write(df, location, by, **options):
+        spread.append((location == loc, options.get("rebalance", True)))
+        write_partitioned(df, location, by, **options)
+
+    monkeypatch.setattr(merges, "write_partitioned", write)
+    batch = spark.createDataFrame([("a", D1, 9), ("b", D1, 3), ("c", None, 4), (None, D1, 5)], SCHEMA)
+    replace_key_groups(spark, loc, batch, batch, "k", "order_date")
+    assert spread == [(False, True), (True, False)]
+    # "b" left its date, which is empty now.
+    assert stored(spark, loc) == sorted([("a", D1, 9), ("b", D1, 3), ("c", None, 4), ("n", None, 1),
+                                         (None, D1, 5)], key=repr)
+
+
+def test_replaced_keys_are_looked_for_outside_the_dates_of_the_batch_only(spark, scratch_dir, monkeypatch):
+    from ordermart.operators import incremental as merges
+    loc = os.path.join(scratch_dir, "t")
+    write_partitioned(spark.createDataFrame([("a", D1, 1), ("b", D2, 2), ("n", None, 1)], SCHEMA), loc,
+                      ["order_date"])
+    searched = []
+    match = merges._key_match
+
+    def seen(left, *args):
+        searched.append(sorted([r[0] for r in left.select("order_date").distinct().collect()], key=repr))
+        return match(left, *args)
+
+    monkeypatch.setattr(merges, "_key_match", seen)
+    batch = spark.createDataFrame([("n", D1, 9)], SCHEMA)
+    replace_key_groups(spark, loc, batch, batch, "k", "order_date")
+    assert searched[0] == sorted([D2, None], key=repr)
+    assert stored(spark, loc) == sorted([("a", D1, 1), ("b", D2, 2), ("n", D1, 9)], key=repr)
+
+
+def test_stopped_fact_merge_is_finished_from_its_stored_rows(spark, scratch_dir, monkeypatch):
+    import pytest
+    loc = os.path.join(scratch_dir, "fact")
+    schema = "order_line_key string, order_date date, v int"
+    write_partitioned(spark.createDataFrame([("a", D1, 1), ("b", D2, 1)], schema), loc, ["order_date"])
+
+    def stop(*args, **options):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "replace_key_groups", stop)
+        with pytest.raises(RuntimeError):
+            incremental.merge_order_facts(spark, loc, spark.createDataFrame([("a", D2, 2)], schema), use_mark=False)
+    incremental.merge_order_facts(spark, loc, spark.createDataFrame([("c", D2, 3)], schema), use_mark=False)
+    got = incremental.read_stored_lines(spark, loc, ["order_line_key", "order_date", "v"]).collect()
+    assert sorted(map(tuple, got)) == [("a", D2, 2), ("b", D2, 1), ("c", D2, 3)]
