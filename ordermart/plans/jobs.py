order_facts_incremental_gaps: compute the whole fact once

Symptom: the job shuffled 542 MB for 60 MB of input, as it built the whole fact twice, for the second run and for the comparison.
Evidence: event log on 10 x sf0.1: two equal shuffles of 109 MB of order deliveries.
Fix: the whole fact is stored once and read by both, as in late_order_backfill.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1363 -> 940 s, shuffle 5.62 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.49 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 5988 -> 4552 s, shuffle 34.01 -> 26.85 GB, spill 0.00 -> 0.00 GB, read 10.14 -> 8.88 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 1267 -> 1097 s, shuffle 5.62 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.49 GB, longest task 16 -> 26 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -441,9 +441,12 @@ def build_late_order_backfill(spark: SparkSession, tables_dir: str) -> DataFrame
 def build_order_facts_incremental_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the full fact that the strict date mark left out of the
     incremental fact, for backfilling."""
-    m = _model(spark, tables_dir)
-    merged = _fact_after_two_runs(spark, tables_dir, use_mark=True)
-    return anti_join(m.order_facts, merged, "order_line_key", "order_line_key")
+    m = _two_run_model(spark, tables_dir)
+    # The second run and the comparison both read the whole fact.
+    fact = _stored(spark, m.order_facts, "seen_order_facts")
+    location = _store_two_runs(spark, m, use_mark=True, full=fact)
+    merged = incremental.read_stored_lines(spark, location, schemas.ORDER_FACT_COLUMNS)
+    return anti_join(fact, merged, "order_line_key", "order_line_key")
 
 
 # When the fact was last published to the systems that hold a copy.

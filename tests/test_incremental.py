@@ -279,3 +279,17 @@ def test_stopped_fact_merge_is_finished_from_its_stored_rows(spark, scratch_dir,
     incremental.merge_order_facts(spark, loc, spark.createDataFrame([("c", D2, 3)], schema), use_mark=False)
     got = incremental.read_stored_lines(spark, loc, ["order_line_key", "order_date", "v"]).collect()
     assert sorted(map(tuple, got)) == [("a", D2, 2), ("b", D2, 1), ("c", D2, 3)]
+
+
+def test_gaps_stage_the_deliveries_once_per_run(spark, small_tables, monkeypatch):
+    from ordermart.plans import jobs
+    staged = []
+    latest = staging.latest_event_deliveries
+
+    def counted(raw_orders):
+        staged.append(raw_orders)
+        return latest(raw_orders)
+
+    monkeypatch.setattr(staging, "latest_event_deliveries", counted)
+    assert jobs.build_order_facts_incremental_gaps(spark, small_tables).count() > 0
+    assert len(staged) == 2
